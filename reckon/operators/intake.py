@@ -29,34 +29,35 @@ def _ends_with_any(col, suffixes) -> F.Column:
     return cond
 
 
+def _kind(file_name) -> F.Column:
+    name = F.lower(file_name)
+    listed = ~file_name.contains("/")
+    return (F.when(listed & _ends_with_any(name, WORKBOOK_SUFFIXES), "workbook")
+            .when(listed & _ends_with_any(name, REGISTRY_SUFFIXES), "registry"))
+
+
 def classify_files(intake_files: DataFrame) -> DataFrame:
     """One row per listed file: its path, whether the folder listing sees it, and its kind."""
-    name = F.lower(F.col("file_name"))
-    listed = ~F.col("file_name").contains("/")
-    kind = (F.when(listed & _ends_with_any(name, WORKBOOK_SUFFIXES), "workbook")
-            .when(listed & _ends_with_any(name, REGISTRY_SUFFIXES), "registry"))
     return intake_files.select(
         "file_id", "batch_id",
         F.concat("folder", "file_name").alias("path"),
-        "size_bytes", listed.alias("listed"), kind.alias("kind"))
+        "size_bytes", (~F.col("file_name").contains("/")).alias("listed"),
+        _kind(F.col("file_name")).alias("kind"))
 
 
 def file_counts(intake_files: DataFrame) -> DataFrame:
     """Per batch: workbook and registry counts and the single registry file, if any.
 
-    One aggregation with map-side combine; ``registry_file_id`` is only
-    meaningful when ``registries`` is 1.
+    One aggregation with map-side combine over the listing; the file ids
+    are only meaningful when the matching count is 1.
     """
-    manifest = classify_files(intake_files.select("file_id", "batch_id", "folder",
-                                                  "file_name", "size_bytes"))
-    emp = intake_files.select("file_id", "employer_id", "modified_at")
-    return (manifest.join(emp, "file_id")
-            .groupBy("batch_id")
+    kind = _kind(F.col("file_name"))
+    return (intake_files.groupBy("batch_id")
             .agg(F.max("employer_id").alias("employer_id"),
-                 F.count(F.when(F.col("kind") == "workbook", 1)).alias("workbooks"),
-                 F.count(F.when(F.col("kind") == "registry", 1)).alias("registries"),
-                 F.max(F.when(F.col("kind") == "registry", F.col("file_id"))).alias("registry_file_id"),
-                 F.max(F.when(F.col("kind") == "workbook", F.col("file_id"))).alias("workbook_file_id"),
+                 F.count(F.when(kind == "workbook", 1)).alias("workbooks"),
+                 F.count(F.when(kind == "registry", 1)).alias("registries"),
+                 F.max(F.when(kind == "registry", F.col("file_id"))).alias("registry_file_id"),
+                 F.max(F.when(kind == "workbook", F.col("file_id"))).alias("workbook_file_id"),
                  F.max("modified_at").alias("folder_time")))
 
 

@@ -25,20 +25,20 @@ def run_archive_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_run_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted batch's archive day and run number, continuing the existing archive."""
-    run = Run(spark, data_dir)
+    run = Run.single(spark, data_dir)
     return assign_run_numbers(run.accepted, run.tables.run_log)
 
 
 def report_run_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day label and report file name of each accepted batch's run."""
-    accepted = Run(spark, data_dir).accepted
+    accepted = Run.single(spark, data_dir).accepted
     return accepted.select("batch_id", "run_time", day_label(F.col("run_time")).alias("day_label"),
                            report_name(F.col("run_time")).alias("report_name"))
 
 
 def employer_intake_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer and office-time month: batches received, accepted and rejected by reason."""
-    check = Run(spark, data_dir).check
+    check = Run.single(spark, data_dir).check
     counts = [F.count(F.when(F.col("ok"), 1)).alias("accepted")] + [
         F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REASONS]
     return (check.groupBy("employer_id", month_label(F.col("folder_time")).alias("month"))

@@ -4,10 +4,17 @@ Building a :class:`Run` only declares DataFrames; nothing executes until a
 job's result is written or collected.  Every job below derives from the
 same few steps:
 
-registry documents ─parse─▶ profile ─┐
-intake files ────────────────────────┴▶ intake check ─▶ accepted batches
-accepted batches ⋉ registry records ─▶ registry side ─┐
-accepted batches ⋉ roster lines ─filter, dedup─▶ roster side ─┴▶ comparison, extras
+registry documents ─parse, checkpoint─▶ profile ─┐
+intake files ────────────────────────────────────┴▶ intake check ─▶ accepted batches
+parsed documents ⋈ accepted batches ─explode─▶ registry side ─┐
+roster lines ─filter, dedup─▶ survivors ⋉ accepted batches ───┴▶ comparison, extras
+
+The parsed documents are checkpointed once per run because both the
+intake check and the registry side read them, and parsing is the costliest
+step per byte.  Acceptance is joined to the documents (one row each)
+before their records are exploded.  The roster is deduplicated on
+(batch, personnel number) with map-side combine *before* the accepted
+batch filter, so no step ever partitions roster lines by batch alone.
 """
 
 from __future__ import annotations
@@ -20,7 +27,7 @@ from pyspark.sql import functions as F
 from reckon.functions.keys import roster_key
 from reckon.operators.intake import accepted_batches, intake_check
 from reckon.operators.reconcile import (compare_detail, extras_detail, prepared_registry)
-from reckon.operators.roster import prepared_roster
+from reckon.operators.roster import survivors, with_roster_names
 from reckon.sources.registry_xml import (document_profile, document_records,
                                          parse_registry_docs)
 from reckon.sources.tables import Tables
@@ -29,17 +36,32 @@ from reckon.sources.tables import Tables
 class Run:
     """The reconciliation plans over the tables in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, left_key=roster_key):
+    def __init__(self, spark: SparkSession, data_dir: str, left_key=roster_key,
+                 shared_parse: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = Tables(spark, data_dir)
         self.left_key = left_key
+        self.shared_parse = shared_parse
+
+    @classmethod
+    def single(cls, spark: SparkSession, data_dir: str) -> "Run":
+        """A run for jobs that read the parsed documents only once (no checkpoint)."""
+        return cls(spark, data_dir, shared_parse=False)
 
     # -- registry ---------------------------------------------------------
     @cached_property
-    def parsed(self) -> DataFrame:
+    def parsed_once(self) -> DataFrame:
+        """Parsed documents for jobs that read them once."""
         return parse_registry_docs(self.tables.registry_docs)
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Parsed documents, checkpointed for jobs that read them more than once."""
+        if not self.shared_parse:
+            return self.parsed_once
+        return self.parsed_once.checkpoint(eager=True)
+
     @cached_property
     def profile(self) -> DataFrame:
         return document_profile(self.parsed)
@@ -66,9 +88,9 @@ class Run:
     # -- the two sides of accepted batches --------------------------------
     @cached_property
     def right(self) -> DataFrame:
-        """Records of the single registry file of each accepted batch."""
+        """Records of the single registry file of each accepted batch, with key and names."""
         files = self.accepted.select(F.col("registry_file_id").alias("file_id"))
-        return self.registry.join(files, "file_id", "left_semi")
+        return prepared_registry(document_records(self.parsed.join(files, "file_id", "left_semi")))
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -79,7 +101,9 @@ class Run:
     @cached_property
     def left(self) -> DataFrame:
         """Roster survivors of accepted batches with key and name forms."""
-        return prepared_roster(self.roster, self.left_key)
+        kept = survivors(self.tables.roster_rows).join(self.accepted.select("batch_id"),
+                                                       "batch_id", "left_semi")
+        return with_roster_names(kept, self.left_key)
 
     # -- results ----------------------------------------------------------
     @cached_property

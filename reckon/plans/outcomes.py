@@ -214,7 +214,7 @@ def approx_distinct_people(spark: SparkSession, data_dir: str, lg_k: int = 16) -
     HyperLogLog sketches per side are built with map-side merging; the
     union estimate merges the two sketches instead of rescanning.
     """
-    run = Run(spark, data_dir)
+    run = Run.single(spark, data_dir)
     roster = (run.tables.roster_rows.select("employer_id", roster_key(F.col("rod_cislo")).alias("k"))
               .filter(F.col("k").isNotNull())
               .groupBy("employer_id").agg(F.hll_sketch_agg("k", lg_k).alias("rs")))
@@ -236,7 +236,7 @@ def _name_pairs(run: Run) -> DataFrame:
 
 def name_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct (given name, surname) pair with its full, sort, comparison and display forms."""
-    pairs = _name_pairs(Run(spark, data_dir))
+    pairs = _name_pairs(Run.single(spark, data_dir))
     full = full_name(F.col("jmeno"), F.col("prijmeni"))
     return (pairs.withColumn("full_name", full)
             .withColumn("sort_name", sort_name(F.col("full_name")))
@@ -246,7 +246,7 @@ def name_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accent_folding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct name part, its accent-free form and its remaining non-ASCII letters."""
-    pairs = _name_pairs(Run(spark, data_dir))
+    pairs = _name_pairs(Run.single(spark, data_dir))
     values = (pairs.select(F.explode(F.array("jmeno", "prijmeni")).alias("value"))
               .filter(F.col("value").isNotNull()).distinct())
     return (values.withColumn("folded", fold_accents(F.col("value")))
@@ -255,7 +255,7 @@ def accent_folding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer and key: distinct name spellings, raw and after folding."""
-    run = Run(spark, data_dir)
+    run = Run.single(spark, data_dir)
     roster = run.tables.roster_rows.select(
         "employer_id", roster_key(F.col("rod_cislo")).alias("key"),
         full_name(F.col("jmeno"), F.col("prijmeni")).alias("full_name"))

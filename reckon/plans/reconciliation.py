@@ -15,17 +15,17 @@ from reckon.sources.registry_xml import FIELDS
 
 def intake_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intake file with its path, whether the folder listing sees it, and its kind."""
-    return classify_files(Run(spark, data_dir).tables.intake_files)
+    return classify_files(Run.single(spark, data_dir).tables.intake_files)
 
 
 def batch_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: file counts, record count, and whether (and why not) it can run."""
-    return Run(spark, data_dir).check.select(*INTAKE_CHECK_COLUMNS)
+    return Run.single(spark, data_dir).check.select(*INTAKE_CHECK_COLUMNS)
 
 
 def registry_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per employee record of every well-formed registry document."""
-    return Run(spark, data_dir).records.select("file_id", "batch_id", "record_no", *FIELDS)
+    return Run.single(spark, data_dir).records.select("file_id", "batch_id", "record_no", *FIELDS)
 
 
 def prepared_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def prepared_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry record with padded key and comparison name."""
-    return Run(spark, data_dir).registry.select("file_id", "batch_id", "record_no",
+    return Run.single(spark, data_dir).registry.select("file_id", "batch_id", "record_no",
                                                 "right_key", "full_name", "compare_name")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reckon.functions.labels import month_label
 from reckon.operators.intake import file_counts
+from reckon.operators.similarity import similar_pairs
 from reckon.plans.context import Run
 from reckon.sources.registry_xml import DATE_FIELDS, FIELDS
 from reckon.sources.tables import Tables
@@ -25,7 +26,7 @@ WHERE d.received_at >= f.folder_time + INTERVAL 24 HOUR
 
 def registry_doc_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per registry document: size, encoding, namespace form, records."""
-    return Run(spark, data_dir).profile.select(
+    return Run.single(spark, data_dir).profile.select(
         "file_id", "batch_id", "bytes", "encoding", "prefixed", "well_formed", "records",
         "nested")
 
@@ -36,7 +37,7 @@ def registry_field_states(spark: SparkSession, data_dir: str) -> DataFrame:
     The nine fields are unpivoted with ``stack`` and counted in one
     aggregation; documents without records give rows of zeros.
     """
-    run = Run(spark, data_dir)
+    run = Run.single(spark, data_dir)
     docs = run.parsed.filter("well_formed").select(
         "file_id", F.explode_outer("recs").alias("r"))
     stacked = docs.select("file_id", F.col("r").isNull().alias("none"), F.expr(
@@ -51,7 +52,7 @@ def registry_field_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_date_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose first category start and end come from different category elements."""
-    recs = Run(spark, data_dir).records
+    recs = Run.single(spark, data_dir).records
     return (recs.filter(F.col("category_from_no").isNotNull()
                         & F.col("category_to_no").isNotNull()
                         & (F.col("category_from_no") != F.col("category_to_no")))
@@ -68,7 +69,7 @@ def _readable_date(col) -> F.Column:
 
 def employment_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with unreadable dates or periods that end before they start."""
-    recs = Run(spark, data_dir).records
+    recs = Run.single(spark, data_dir).records
     parsed = {f: _readable_date(F.col(f)) for f in DATE_FIELDS}
     missing = {f: F.col(f).isNull() | (F.col(f) == "") for f in DATE_FIELDS}
     unreadable = F.lit(False)
@@ -85,7 +86,7 @@ def employment_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys listed more than once in one batch's registry documents."""
-    reg = Run(spark, data_dir).registry.filter(F.col("right_key").isNotNull())
+    reg = Run.single(spark, data_dir).registry.filter(F.col("right_key").isNotNull())
     return (reg.groupBy("batch_id", "right_key")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_distinct("compare_name").alias("names"))
@@ -94,7 +95,7 @@ def registry_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_employer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person keys registered by two or more employers in the same office-time month."""
-    reg = Run(spark, data_dir).registry.filter(
+    reg = Run.single(spark, data_dir).registry.filter(
         F.col("right_key").isNotNull() & (F.col("right_key") != BLANK_KEY))
     return (reg.groupBy(month_label(F.col("received_at")).alias("month"), "right_key")
             .agg(F.count_distinct("employer_id").alias("employers"),
@@ -122,7 +123,7 @@ def registry_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     windows are partitioned by (employer, key), which spreads even the
     largest employer over many tasks.
     """
-    reg = Run(spark, data_dir).registry.filter(
+    reg = Run.single(spark, data_dir).registry.filter(
         F.col("right_key").isNotNull() & (F.col("right_key") != BLANK_KEY))
     per_doc = (reg.groupBy("employer_id", "right_key", "file_id", "received_at")
                .agg(F.min("compare_name").alias("compare_name")))
@@ -132,3 +133,14 @@ def registry_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return (starts.withColumn("valid_to", F.lead("received_at").over(w))
             .select("employer_id", "right_key", F.col("received_at").alias("valid_from"),
                     "valid_to", "compare_name", F.col("valid_to").isNull().alias("is_current")))
+
+
+def similar_registry_names(spark: SparkSession, data_dir: str, threshold: float = 0.8,
+                           min_length: int = 5) -> DataFrame:
+    """Pairs of records in one batch, with different keys, whose names are near-duplicates."""
+    reg = (Run.single(spark, data_dir).registry
+           .filter(F.length("compare_name") >= min_length)
+           .select("batch_id", "file_id", "record_no", "right_key", "compare_name"))
+    pairs = similar_pairs(reg, ["file_id", "record_no"], "batch_id", "compare_name", threshold)
+    return (pairs.filter(~F.col("right_key_a").eqNullSafe(F.col("right_key_b")))
+            .select("batch_id", "file_id_a", "record_no_a", "file_id_b", "record_no_b", "jaccard"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reckon.functions.keys import birth_number_format, personnel_number, roster_key
 from reckon.functions.names import compare_name, fold_accents, compare_name_from_folded, hyphens_to_spaces
+from reckon.operators.clusters import connected_components
 from reckon.operators.roster import dedup_personnel, eligible, exclusion_reason, prepared_roster
 from reckon.sources.tables import Tables
 
@@ -172,3 +173,30 @@ def approx_top_surnames(spark: SparkSession, data_dir: str, top: int = 100) -> D
             .groupBy("surname").agg(F.sum("n").cast("bigint").alias("count"))
             .orderBy(F.col("count").desc(), F.col("surname"))
             .limit(top))
+
+
+def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group roster lines of an employer into people: lines sharing a key or a personnel number.
+
+    Linking is transitive (connected components); a cluster is named by
+    its smallest row id.
+    """
+    roster = Tables(spark, data_dir).roster_rows
+    lines = (roster.groupBy("row_id")
+             .agg(F.min("employer_id").alias("employer_id"),
+                  F.min(roster_key(F.col("rod_cislo"))).alias("left_key"),
+                  F.min(personnel_number(F.col("os_cislo"))).alias("personnel")))
+    by_key = lines.filter(F.col("left_key").isNotNull()).select(
+        F.col("row_id").alias("node"), "employer_id", F.lit("k").alias("kind"),
+        F.col("left_key").alias("value"))
+    by_number = lines.filter(F.col("personnel").isNotNull()).select(
+        F.col("row_id").alias("node"), "employer_id", F.lit("p").alias("kind"),
+        F.col("personnel").alias("value"))
+    comps = connected_components(by_key.unionByName(by_number), "node",
+                                 ["employer_id", "kind", "value"],
+                                 nodes=lines.select(F.col("row_id").alias("node")))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return (comps.join(sizes, "component")
+            .join(lines.select(F.col("row_id").alias("node"), "employer_id"), "node")
+            .select(F.col("node").alias("row_id"), "employer_id",
+                    F.col("component").alias("cluster_id"), "size"))

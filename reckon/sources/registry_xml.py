@@ -172,12 +172,39 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             schema=pa.schema(_META_FIELDS + _PROFILE_FIELDS))
 
 
-def parse_registry_docs(docs: DataFrame) -> DataFrame:
+# Compressed input bytes per parsing task; XML expands several times when decoded.
+PARSE_BYTES_PER_TASK = 16 << 20
+
+
+def parse_partitions(docs: DataFrame, bytes_per_task: int = PARSE_BYTES_PER_TASK) -> int:
+    """How many tasks to parse with: by input size, at least twice the cluster's cores.
+
+    Parsing costs far more per byte than scanning, so the scan's own splits
+    (one per row group) are too coarse to keep every core busy.
+    """
+    spark = docs.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    total = 0
+    try:
+        sc = spark.sparkContext
+        for name in docs.inputFiles():
+            path = sc._jvm.org.apache.hadoop.fs.Path(name)
+            fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+            total += fs.getContentSummary(path).getLength()
+    except Exception:  # size unknown (e.g. not a file source): fall back to the core count
+        total = 0
+    return max(2 * cores, -(-total // bytes_per_task))
+
+
+def parse_registry_docs(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per document: its metadata, profile and records as an array.
 
-    Parsing is a narrow step: no shuffle, one output row per document.
+    Documents are spread evenly over ``partitions`` tasks (by file id), then
+    parsed in one narrow pass with one output row per document.
     """
+    n = partitions or parse_partitions(docs)
     return (docs.select("file_id", "batch_id", "employer_id", "received_at", "body")
+            .repartition(n, "file_id")
             .mapInArrow(_parse_batches, PARSED_DDL))
 
 
