@@ -36,13 +36,22 @@ from reckon.sources.tables import Tables
 class Run:
     """The reconciliation plans over the tables in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, left_key=roster_key,
-                 shared_parse: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, left_key=roster_key,
+                 shared_parse: bool = True, tables=None, parsed: DataFrame | None = None):
+        """Plans over the tables in ``data_dir``, or over ``tables``.
+
+        ``tables`` is any object with DataFrame attributes named like the
+        inbound tables; ``parsed`` supplies already parsed registry
+        documents (for example parsed as they arrived in a stream).
+        """
         self.spark = spark
         self.data_dir = data_dir
-        self.tables = Tables(spark, data_dir)
+        self.tables = tables if tables is not None else Tables(spark, data_dir)
         self.left_key = left_key
         self.shared_parse = shared_parse
+        if parsed is not None:
+            self.__dict__["parsed_once"] = parsed
+            self.__dict__["parsed"] = parsed
 
     @classmethod
     def single(cls, spark: SparkSession, data_dir: str) -> "Run":
