@@ -45,9 +45,17 @@ def fold_text(text: str) -> str:
 @pandas_udf(StringType())
 def _fold_udf(values: pd.Series) -> pd.Series:
     # Names repeat heavily, so fold each distinct value of the batch once.
-    distinct = values.dropna().unique()
-    folded = {v: fold_text(v) for v in distinct}
-    return values.map(folded)
+    cache: dict[str, str] = {}
+    out = []
+    for value in values:
+        if not isinstance(value, str):
+            out.append(None)
+            continue
+        folded = cache.get(value)
+        if folded is None:
+            folded = cache[value] = fold_text(value)
+        out.append(folded)
+    return pd.Series(out, dtype=object)
 
 
 def fold_accents(col: Column) -> Column:

@@ -63,6 +63,15 @@ def compare_form(name):
     return " ".join(fold(name.replace("-", " ").replace("_", " ")).lower().split())
 
 
+def sort_form(name):
+    if name is None:
+        return None
+    spaced = name.replace("-", " ").replace("_", " ").replace("  ", " ")
+    upper = str.maketrans("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return " ".join(w[:1].translate(upper) + w[1:].translate(lower) for w in spaced.split(" "))
+
+
 def display_form(name):
     return " ".join(w.capitalize() for w in compare_form(name).split())
 
@@ -142,7 +151,13 @@ def model(data_dir):
             best[group] = r
     survivors = list(best.values())
 
-    comparison, extras = [], []
+    run_time = {}
+    for d in docs.values():
+        if d["batch_id"] in accepted:
+            t = d["received_at"]
+            run_time[d["batch_id"]] = max(run_time.get(d["batch_id"], t), t)
+
+    comparison, extras, detail, extra_detail = [], [], [], []
     for batch_id, (file_id, recs) in accepted.items():
         people = [s for s in survivors if s["batch_id"] == batch_id]
         keys = {left_key(s["rod_cislo"]) for s in people}
@@ -151,17 +166,32 @@ def model(data_dir):
             lname = full(s["jmeno"], s["prijmeni"])
             partners = [(i, rec) for i, rec in enumerate(recs, 1)
                         if lk is not None and right_key(rec["cisloPojistence"]) == lk]
+            base = dict(batch_id=batch_id, employer_id=employer[batch_id], left_file_id=s["file_id"],
+                        left_src_row=s["src_row"], left_key=lk, left_name=display_form(lname),
+                        lcmp=compare_form(lname), lsort=sort_form(lname), rod=s["rod_cislo"])
             if not partners:
                 comparison.append((batch_id, s["file_id"], s["src_row"], lk, display_form(lname),
                                    None, None, "", "NEPRAVDA"))
+                detail.append(dict(base, rec_no=None, right_key=None, right_name="", rcmp="",
+                                   verdict="NEPRAVDA", matched=False))
             for i, rec in partners:
                 rname = full(rec["jmeno"], rec["prijmeni"])
                 verdict = "PRAVDA" if compare_form(lname) == compare_form(rname) else "NEPRAVDA"
                 comparison.append((batch_id, s["file_id"], s["src_row"], lk, display_form(lname),
                                    i, right_key(rec["cisloPojistence"]), display_form(rname), verdict))
+                detail.append(dict(base, rec_no=i, right_key=right_key(rec["cisloPojistence"]),
+                                   right_name=display_form(rname), rcmp=compare_form(rname),
+                                   verdict=verdict, matched=True))
         for i, rec in enumerate(recs, 1):
             rk = right_key(rec["cisloPojistence"])
             if rk is None or rk not in keys:
-                extras.append((batch_id, i, rk, display_form(full(rec["jmeno"], rec["prijmeni"]))))
+                name = full(rec["jmeno"], rec["prijmeni"])
+                extras.append((batch_id, i, rk, display_form(name)))
+                extra_detail.append(dict(batch_id=batch_id, employer_id=employer[batch_id],
+                                         record_no=i, key=rk, name=display_form(name),
+                                         cmp=compare_form(name), sort=sort_form(name),
+                                         raw_key=rec["cisloPojistence"]))
     return dict(check=check, comparison=comparison, extras=extras, survivors=survivors,
-                accepted=accepted, docs=docs, roster=roster)
+                accepted=accepted, docs=docs, roster=roster, detail=detail,
+                extra_detail=extra_detail, run_time=run_time, employer=employer,
+                intake=intake)
