@@ -68,11 +68,11 @@ def _update_file(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
                         "on_time": [len(keep)], "late": [late]})
 
 
-def stream_daily_arrivals(spark: SparkSession, data_dir: str,
-                          out_root: str | None = None) -> DataFrame:
+def stream_daily_arrivals(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Per employer and day of first load: distinct roster lines that arrived on time and late."""
     root = out_root or work_folder(spark, "stream-arrivals")
-    lines = (table_stream(spark, data_dir, "roster_rows")
+    lines = (table_stream(spark, data_dir, "roster_rows", files_per_trigger)
              .select("row_id", "employer_id", "file_id", "loaded_at")
              .withWatermark("loaded_at", f"{KEEP_STATE_DAYS} days")
              .dropDuplicatesWithinWatermark(["row_id"]))
