@@ -9,9 +9,11 @@ intake files ──────────────────────
 parsed documents ⋈ accepted batches ─explode─▶ registry side ─┐
 roster lines ─filter, dedup─▶ survivors ⋉ accepted batches ───┴▶ comparison, extras
 
-The parsed documents are checkpointed once per run because both the
-intake check and the registry side read them, and parsing is the costliest
-step per byte.  Acceptance is joined to the documents (one row each)
+The parsed documents are written once per run as a Parquet table below the
+shared checkpoint root, because both the intake check and the registry
+side read them and parsing is the costliest step per byte.  A written
+table (unlike an RDD checkpoint) is columnar: the intake check reads only
+the small profile columns, never the records.  Acceptance is joined to the documents (one row each)
 before their records are exploded.  The roster is deduplicated on
 (batch, personnel number) with map-side combine *before* the accepted
 batch filter, so no step ever partitions roster lines by batch alone.
@@ -28,6 +30,7 @@ from reckon.functions.keys import roster_key
 from reckon.operators.intake import accepted_batches, intake_check
 from reckon.operators.reconcile import (compare_detail, extras_detail, prepared_registry)
 from reckon.operators.roster import survivors, with_roster_names
+from reckon.session import write_table
 from reckon.sources.registry_xml import (document_profile, document_records,
                                          parse_registry_docs)
 from reckon.sources.tables import Tables
@@ -66,10 +69,10 @@ class Run:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Parsed documents, checkpointed for jobs that read them more than once."""
+        """Parsed documents, written once for jobs that read them more than once."""
         if not self.shared_parse:
             return self.parsed_once
-        return self.parsed_once.checkpoint(eager=True)
+        return write_table(self.parsed_once, "parsed-docs")
 
     @cached_property
     def profile(self) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around.  AQE re-plans joins from runtime
 # sizes (broadcast only when a side is measured small, split skewed
@@ -63,3 +63,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder below the shared checkpoint root, unique to this call."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def write_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below the shared root and read it back.
+
+    This cuts the lineage like a checkpoint does, survives lost executors,
+    and keeps the result columnar, so later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

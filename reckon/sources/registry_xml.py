@@ -179,19 +179,14 @@ PARSE_BYTES_PER_TASK = 16 << 20
 def parse_partitions(docs: DataFrame, bytes_per_task: int = PARSE_BYTES_PER_TASK) -> int:
     """How many tasks to parse with: by input size, at least twice the cluster's cores.
 
-    Parsing costs far more per byte than scanning, so the scan's own splits
-    (one per row group) are too coarse to keep every core busy.
+    The size is the optimizer's estimate from the file listing, so no file
+    is opened on the driver.
     """
     spark = docs.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    total = 0
     try:
-        sc = spark.sparkContext
-        for name in docs.inputFiles():
-            path = sc._jvm.org.apache.hadoop.fs.Path(name)
-            fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-            total += fs.getContentSummary(path).getLength()
-    except Exception:  # size unknown (e.g. not a file source): fall back to the core count
+        total = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # size unknown: fall back to the core count
         total = 0
     return max(2 * cores, -(-total // bytes_per_task))
 
@@ -199,13 +194,18 @@ def parse_partitions(docs: DataFrame, bytes_per_task: int = PARSE_BYTES_PER_TASK
 def parse_registry_docs(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per document: its metadata, profile and records as an array.
 
-    Documents are spread evenly over ``partitions`` tasks (by file id), then
-    parsed in one narrow pass with one output row per document.
+    Parsing costs far more per byte than scanning, so when the scan's own
+    splits (one per row group) are fewer than the tasks wanted, documents
+    are first spread evenly over ``partitions`` tasks by file id.  A large
+    table already scans in enough splits and is parsed where it is read,
+    without shuffling the bodies.  Either way the parse is one narrow pass
+    with one output row per document.
     """
     n = partitions or parse_partitions(docs)
-    return (docs.select("file_id", "batch_id", "employer_id", "received_at", "body")
-            .repartition(n, "file_id")
-            .mapInArrow(_parse_batches, PARSED_DDL))
+    cols = docs.select("file_id", "batch_id", "employer_id", "received_at", "body")
+    if docs.isStreaming or cols.rdd.getNumPartitions() < n:
+        cols = cols.repartition(n, "file_id")
+    return cols.mapInArrow(_parse_batches, PARSED_DDL)
 
 
 def document_profile(parsed: DataFrame) -> DataFrame:
