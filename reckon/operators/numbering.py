@@ -8,9 +8,11 @@ partitions, sorted within each partition, and then numbered as
     row_no = rows of the same group in earlier partitions + position in this partition + 1
 
 The per-(partition, group) counts are a small summary (at most one row per
-partition and group boundary).  The range-partitioned data is
-checkpointed first: the sampled range boundaries and therefore partition
-ids must not change if a task is re-run after an executor is lost.
+partition and group boundary).  The range-partitioned rows, with their
+partition id and position as columns, are written once as a table below
+the shared checkpoint root: the sampled range boundaries and therefore the
+positions must not change if a task is re-run after an executor is lost,
+and the written table is computed once and read back column-pruned.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reckon.session import write_table
+
 _POSITION_BITS = 33  # monotonically_increasing_id = (partition index << 33) + row index
 
 
@@ -37,7 +41,7 @@ def number_rows(df: DataFrame, order: list[Column], group: list[str] | None = No
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), _POSITION_BITS)))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = write_table(ranged, "numbered")
 
     summary = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"),
                                                  F.min("_idx").alias("_first"))

@@ -4,7 +4,7 @@ Building a :class:`Run` only declares DataFrames; nothing executes until a
 job's result is written or collected.  Every job below derives from the
 same few steps:
 
-registry documents ─parse, checkpoint─▶ profile ─┐
+registry documents ─parse, write─▶ profile ─┐
 intake files ────────────────────────────────────┴▶ intake check ─▶ accepted batches
 parsed documents ⋈ accepted batches ─explode─▶ registry side ─┐
 roster lines ─filter, dedup─▶ survivors ⋉ accepted batches ───┴▶ comparison, extras
@@ -13,10 +13,17 @@ The parsed documents are written once per run as a Parquet table below the
 shared checkpoint root, because both the intake check and the registry
 side read them and parsing is the costliest step per byte.  A written
 table (unlike an RDD checkpoint) is columnar: the intake check reads only
-the small profile columns, never the records.  Acceptance is joined to the documents (one row each)
-before their records are exploded.  The roster is deduplicated on
-(batch, personnel number) with map-side combine *before* the accepted
-batch filter, so no step ever partitions roster lines by batch alone.
+the small profile columns, never the records.  Acceptance is joined to
+the documents (one row each) before their records are exploded.
+
+Accepted batches are one row per batch and are written as a small table
+too.  Their rows are counted before any join: up to
+``BROADCAST_BATCH_ROWS`` the batch list is broadcast, so the roster and
+the documents are filtered where they are scanned, before any shuffle.
+Above that bound the filter is a shuffled semi-join (AQE splits skewed
+batches), and the roster is first deduplicated on (batch, personnel
+number) with map-side combine, so roster lines are never partitioned by
+batch alone.
 """
 
 from __future__ import annotations
@@ -36,6 +43,10 @@ from reckon.sources.registry_xml import (document_profile, document_records,
 from reckon.sources.tables import Tables
 
 
+# Most accepted batch ids (8 bytes each) that joins broadcast; above it they shuffle.
+BROADCAST_BATCH_ROWS = 2_000_000
+
+
 class Run:
     """The reconciliation plans over the tables in ``data_dir``."""
 
@@ -95,26 +106,44 @@ class Run:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return accepted_batches(self.check)
+        """Accepted batches; written once when the run shares its parse."""
+        batches = accepted_batches(self.check)
+        if not self.shared_parse or batches.isStreaming:
+            return batches
+        return write_table(batches, "accepted")
+
+    @cached_property
+    def broadcast_accepted(self) -> bool:
+        """Whether the accepted batches are measured few enough to broadcast."""
+        if not self.shared_parse or self.accepted.isStreaming:
+            return False
+        return self.accepted.count() <= BROADCAST_BATCH_ROWS
+
+    def _only_accepted(self, df: DataFrame, col: str, accepted_col: str) -> DataFrame:
+        keys = self.accepted.select(F.col(accepted_col).alias(col))
+        if self.broadcast_accepted:
+            keys = F.broadcast(keys)
+        return df.join(keys, col, "left_semi")
 
     # -- the two sides of accepted batches --------------------------------
     @cached_property
     def right(self) -> DataFrame:
         """Records of the single registry file of each accepted batch, with key and names."""
-        files = self.accepted.select(F.col("registry_file_id").alias("file_id"))
-        return prepared_registry(document_records(self.parsed.join(files, "file_id", "left_semi")))
+        docs = self._only_accepted(self.parsed, "file_id", "registry_file_id")
+        return prepared_registry(document_records(docs))
 
     @cached_property
     def roster(self) -> DataFrame:
         """Roster lines of accepted batches."""
-        return self.tables.roster_rows.join(self.accepted.select("batch_id"), "batch_id",
-                                            "left_semi")
+        return self._only_accepted(self.tables.roster_rows, "batch_id", "batch_id")
 
     @cached_property
     def left(self) -> DataFrame:
         """Roster survivors of accepted batches with key and name forms."""
-        kept = survivors(self.tables.roster_rows).join(self.accepted.select("batch_id"),
-                                                       "batch_id", "left_semi")
+        if self.broadcast_accepted:
+            kept = survivors(self.roster)
+        else:
+            kept = self._only_accepted(survivors(self.tables.roster_rows), "batch_id", "batch_id")
         return with_roster_names(kept, self.left_key)
 
     # -- results ----------------------------------------------------------
