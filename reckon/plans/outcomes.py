@@ -13,6 +13,7 @@ from reckon.operators.reconcile import VERDICT_MATCH, batch_outcomes, match_rate
 from reckon.operators.roster import exclusion_reason
 from reckon.operators.typos import one_slip_pairs
 from reckon.plans.context import Run
+from reckon.session import write_table
 
 OUTCOME_COLUMNS = ("matches", "mismatches", "left_only", "extras")
 DAY_MICROS = 86_400_000_000
@@ -113,15 +114,21 @@ def name_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roster-only people paired with same-name extras whose key differs by one slip."""
+    """Roster-only people paired with same-name extras whose key differs by one slip.
+
+    Both sides are a small share of the run and each feeds three variant
+    joins, so they are written once instead of being rebuilt per join.
+    """
     run = Run(spark, data_dir)
-    left = (run.detail.filter(~F.col("matched") & F.col("left_key").isNotNull()
-                              & (F.col("left_compare") != ""))
-            .select("batch_id", "left_file_id", "left_src_row", "left_key",
-                    F.col("left_compare").alias("name")))
-    right = (run.extras.filter(F.col("right_key").isNotNull() & (F.col("compare_name") != ""))
-             .select("batch_id", F.col("record_no"), F.col("right_key").alias("extra_key"),
-                     F.col("compare_name").alias("name")))
+    left = write_table(
+        run.detail.filter(~F.col("matched") & F.col("left_key").isNotNull()
+                          & (F.col("left_compare") != ""))
+        .select("batch_id", "left_file_id", "left_src_row", "left_key",
+                F.col("left_compare").alias("name")), "slip-left")
+    right = write_table(
+        run.extras.filter(F.col("right_key").isNotNull() & (F.col("compare_name") != ""))
+        .select("batch_id", F.col("record_no"), F.col("right_key").alias("extra_key"),
+                F.col("compare_name").alias("name")), "slip-right")
     pairs = one_slip_pairs(left, right, ["batch_id", "name"], "left_key", "extra_key")
     return pairs.select("batch_id", "left_file_id", "left_src_row", "left_key", "record_no",
                         "extra_key", "slip")
