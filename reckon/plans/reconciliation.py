@@ -12,6 +12,17 @@ from reckon.operators.roster import prepared_roster as _prepared_roster
 from reckon.plans.context import Run
 from reckon.sources.registry_xml import FIELDS
 
+# The intake manifest stated in SQL: path, whether the listing sees the file, and its kind.
+INTAKE_MANIFEST_SQL = """
+SELECT file_id, batch_id, folder || file_name AS path, size_bytes,
+       NOT contains(file_name, '/') AS listed,
+       CASE WHEN NOT contains(file_name, '/')
+                 AND (lower(file_name) LIKE '%.xlsx' OR lower(file_name) LIKE '%.xls') THEN 'workbook'
+            WHEN NOT contains(file_name, '/') AND lower(file_name) LIKE '%.xml' THEN 'registry'
+       END AS kind
+FROM intake_files
+"""
+
 
 def intake_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intake file with its path, whether the folder listing sees it, and its kind."""

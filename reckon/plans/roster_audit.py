@@ -70,6 +70,32 @@ FROM r JOIN f USING (file_id)
 WHERE loaded_at >= first_load + INTERVAL 24 HOUR
 """
 
+# Roster lines delivered more than once, stated in SQL: a row of the table used
+# as a value compares nulls and NaNs as equal, like the job's struct comparison.
+REDELIVERED_ROWS_SQL = """
+SELECT row_id, arg_min(batch_id, (loaded_at, batch_id)) AS batch_id, count(*) AS copies,
+       count(DISTINCT r) = 1 AS identical
+FROM roster_rows AS r
+GROUP BY row_id HAVING count(*) >= 2
+"""
+
+# Birth-number keys shared by two or more personnel numbers of a batch, stated in
+# SQL.  The class lists the Unicode White_Space characters and FS, GS, RS, US.
+SHARED_BIRTH_NUMBERS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT batch_id, row_id,
+         right('0000000000' || regexp_replace(rod_cislo, '^([0-9]+)\\.0$', '\\1'), 10) AS left_key,
+         regexp_replace(
+           regexp_replace(os_cislo,
+             '^[\\t\\n\\v\\f\\r \\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+'
+             || '|[\\t\\n\\v\\f\\r \\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$',
+             '', 'g'),
+           '^([0-9]+)\\.0$', '\\1') AS personnel
+  FROM roster_rows WHERE rod_cislo IS NOT NULL)
+SELECT batch_id, left_key, count(DISTINCT personnel) AS personnel, count(DISTINCT row_id) AS rows
+FROM lines GROUP BY batch_id, left_key HAVING count(DISTINCT personnel) >= 2
+"""
+
 
 def roster_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster line with the first eligibility rule it fails (null when eligible)."""
