@@ -179,3 +179,26 @@ def test_global_report_numbering(spark, any_dir):
         items.sort()
         assert [b for _, b in items] == list(range(1, len(items) + 1))
         assert items[-1][0] - items[0][0] == len(items) - 1
+
+
+def test_global_report_numbering_follows_report_order(spark, any_dir):
+    from reckon.plans.context import Run
+
+    run = Run(spark, any_dir)
+    rows = (run.detail.join(run.accepted.select("batch_id", "employer_id"), "batch_id")
+            .select("employer_id", "batch_id", "left_sort", "left_name", "left_file_id",
+                    "left_src_row", "right_name", "right_record_no").collect())
+
+    def nulls_first(value):
+        if value is None:
+            return (0, b"")
+        return (1, value.encode("utf-8") if isinstance(value, str) else value)
+
+    ordered = sorted(rows, key=lambda r: tuple(nulls_first(v) for v in r))
+    want, per_batch = [], defaultdict(int)
+    for n, r in enumerate(ordered, 1):
+        per_batch[r.batch_id] += 1
+        want.append((r.batch_id, r.left_file_id, r.left_src_row, r.right_record_no, n,
+                     per_batch[r.batch_id]))
+    got = report.global_report_numbering(spark, any_dir).collect()
+    assert sorted((tuple(r) for r in got), key=lambda t: t[4]) == want
