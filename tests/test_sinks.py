@@ -79,3 +79,40 @@ def test_pipeline_writes_every_output(spark, tmp_path):
     assert spark.read.parquet(paths["extras"]).count() == 4
     run = Run(spark, folder)
     assert run.accepted.count() == 1
+
+
+def test_hot_batch_is_written_by_several_tasks_in_order(spark, tmp_path):
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from reckon.sinks.report import read_reports
+
+    # One batch holds 90% of the rows; two small batches beside it.
+    rows = (spark.range(1, 9001).select(F.lit(5).cast("bigint").alias("batch_id"),
+                                        F.col("id").alias("row_no"))
+            .unionByName(spark.range(1, 501).select(F.lit(6).cast("bigint").alias("batch_id"),
+                                                    F.col("id").alias("row_no")))
+            .unionByName(spark.range(1, 501).select(F.lit(7).cast("bigint").alias("batch_id"),
+                                                    F.col("id").alias("row_no")))
+            .withColumn("left_key", F.format_string("%010d", "row_no")))
+    labels = spark.createDataFrame([(5, "1.1.2025", "r5"), (6, "1.1.2025", "r6"),
+                                    (7, "2.1.2025", "r7")], "batch_id bigint, day_label string, report_name string")
+    root = str(tmp_path / "reports")
+    # Unmerged partitions stand in for large data: AQE would otherwise merge these few
+    # rows into one partition.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_reports(rows, labels, root)
+    finally:
+        spark.conf.set(key, before)
+    hot = os.path.join(root, "day=1.1.2025", "report=r5", "batch_id=5")
+    files = sorted(f for f in os.listdir(hot) if f.endswith(".parquet"))
+    assert len(files) >= 2
+    for name in files:
+        numbers = pq.read_table(os.path.join(hot, name)).column("row_no").to_pylist()
+        assert numbers == sorted(numbers)
+    back = read_reports(spark, root).select("batch_id", "row_no", "left_key")
+    assert Counter(tuple(r) for r in back.collect()) == Counter(
+        tuple(r) for r in rows.select("batch_id", "row_no", "left_key").collect())
