@@ -17,7 +17,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -44,17 +44,18 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 def tokenise(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Ids of every document, its length, its partition and the ids before it there."""
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, part, before = load_encoding(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.array(encoding.encode_ordinary(t or "") + [END_ID], dtype="<u4") for t in batch["text"]]
+            ids = [np.array(encoding.encode_ordinary(t or "") + [END_ID], dtype="<u4") for t in batch.column("text").to_pylist()]
             lengths = np.array([len(x) for x in ids], dtype="int64")
             ends = before + np.cumsum(lengths)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [x.tobytes() for x in ids],
-                                "doc_tokens": lengths, "part": part, "place": ends - lengths})
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"), "ids": pa.array([x.tobytes() for x in ids], pa.binary()),
+                "doc_tokens": lengths, "part": np.full(len(ids), part, "int32"), "place": ends - lengths})
             before = int(ends[-1]) if len(ends) else before
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         encode, "doc_id long, ids binary, doc_tokens long, part int, place long")
 
 

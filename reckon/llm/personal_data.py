@@ -18,7 +18,6 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reckon.llm.columns import text_or_empty
@@ -110,18 +109,13 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple]:
 def search_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with a row number, the spans of the fixed patterns and the candidates."""
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            known = [known_spans(t or "") for t in batch["text"]]
-            yield pd.DataFrame({
-                "row": range(row, row + len(batch)), "doc": list(batch["doc"]), "known": known,
-                "candidates": [candidates(t or "", k) for t, k in zip(batch["text"], known)]})
-            row += len(batch)
-
-    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["text"].alias("text"))
-    kind = packed.schema["doc"].dataType.simpleString()
-    return packed.mapInPandas(search, f"row long, doc {kind}, known {SPANS}, candidates {CANDIDATES}")
+    @F.pandas_udf(f"known {SPANS}, candidates {CANDIDATES}")
+    def search(texts: pd.Series) -> pd.DataFrame:
+        known = [known_spans(t or "") for t in texts]
+        return pd.DataFrame({"known": known, "candidates": [candidates(t or "", k) for t, k in zip(texts, known)]})
+
+    found = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), search(docs["text"]).alias("found"))
+    return found.select(F.monotonically_increasing_id().alias("row"), "doc", "found.known", "found.candidates")
 
 
 def vouched(found: DataFrame) -> DataFrame:

@@ -142,26 +142,24 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     return fit(positive, unlabelled, prior)
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and ``score`` of every row of ``docs``."""
+def quality(model: Model, text: Column) -> Column:
+    """The model's score of a text column."""
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x = np.array([text_features(t or "") for t in batch["text"]])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.score(x)})
+    @F.pandas_udf("double")
+    def scores(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array([text_features(t or "") for t in texts])))
 
-    return docs.select("doc_id", "text").mapInPandas(apply, "doc_id long, score double")
+    return scores(text)
 
 
-def keep_good_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text scores ``KEEP_FROM`` or more, with all their columns."""
-    model = train(docs, labels)
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id`` and ``score`` of every row of ``docs``."""
+    return docs.select("doc_id", quality(model, docs["text"]).alias("score"))
 
-    @F.pandas_udf("double")
-    def quality(text: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([text_features(t or "") for t in text])))
 
-    return docs.filter(quality(docs["text"]) >= KEEP_FROM)
+def keep_good_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``KEEP_FROM`` or more, with all their columns."""
+    return docs.filter(quality(train(docs, labels), docs["text"]) >= KEEP_FROM)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

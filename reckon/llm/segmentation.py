@@ -25,7 +25,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -103,15 +103,21 @@ class Pieces:
     def _alternatives(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a word: loss against the best, and ids."""
         best, _, _ = self.forward(word)
-        queue, out, order = [(-best[-1], 0, len(word), 0.0, ())], [], 0
+        # Of equal totals the one nearest to the start comes first, so ties are not searched in breadth.
+        # What follows a position is a chain of pieces that its alternatives share.
+        queue, out, order = [(-best[-1], len(word), 0, 0.0, None)], [], 0
         while queue and len(out) < n:
-            total, _, at, after, ids = heapq.heappop(queue)
+            total, at, _, after, rest = heapq.heappop(queue)
             if at == 0:
-                out.append((best[-1] + total, ids))
+                ids = []
+                while rest:
+                    piece, rest = rest
+                    ids += piece
+                out.append((best[-1] + total, tuple(ids)))
                 continue
             for start, score, piece in self.edges(word, at):
                 order += 1
-                heapq.heappush(queue, (-(best[start] + score + after), order, start, score + after, piece + ids))
+                heapq.heappush(queue, (-(best[start] + score + after), start, order, score + after, (piece, rest)))
         return out
 
     def segment(self, text: str, n: int = BEST) -> list[tuple[float, np.ndarray]]:
@@ -152,18 +158,20 @@ def load_pieces(path: str) -> Pieces:
 def segment_texts(docs: DataFrame, model: str, n: int = BEST) -> DataFrame:
     """One row per document and rank: score, ids (four bytes each) and the text they decode to."""
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = {"doc_id": pa.int64(), "rank": pa.int32(), "score": pa.float64(), "n_pieces": pa.int64(),
+               "ids": pa.binary(), "decoded": pa.string()}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
         for batch in batches:
             for first in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.iloc[first:first + ROWS_AT_ONCE]
-                yield pd.DataFrame(
-                    [(doc_id, rank, score, len(ids), ids.tobytes(), pieces.decode(ids))
-                     for doc_id, text in zip(part["doc_id"], part["text"])
-                     for rank, (score, ids) in enumerate(pieces.segment(text or "", n), 1)],
-                    columns=["doc_id", "rank", "score", "n_pieces", "ids", "decoded"])
-
-    return docs.select("doc_id", "text").mapInPandas(
+                part = batch.slice(first, ROWS_AT_ONCE)
+                rows = [(doc_id, rank, score, len(ids), ids.tobytes(), pieces.decode(ids))
+                        for doc_id, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text")))
+                        for rank, (score, ids) in enumerate(pieces.segment(text or "", n), 1)]
+                yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), columns.values())], list(columns))
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         search, "doc_id long, rank int, score double, n_pieces long, ids binary, decoded string")
 
 

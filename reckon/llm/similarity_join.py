@@ -320,9 +320,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest id of each group of similar documents, all columns kept."""
-    repeated = similar_documents(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with only the smallest id of each group of similar documents, all columns kept.
+
+    Rows that are equal in every column stay once; rows without an id stay.
+    """
+    placed = write_table(similar_documents(docs), "similar-documents")
+    copies = placed.filter("doc_id != component_id").select("doc_id").distinct()
+    repeated = placed.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates()
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
