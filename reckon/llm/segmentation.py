@@ -22,7 +22,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,13 @@ KNOWN_WORDS = 400_000    # words whose result a task remembers
 ROWS_AT_ONCE = 500       # texts whose ids are held before they are handed on
 SPACE = "▁"         # stands for a space in the vocabulary
 
+INFINITE = float("inf")
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    """Ids as they are stored: four bytes each."""
+    return np.array(ids, "<u4").tobytes()
+
 
 class Pieces:
     """A vocabulary with the lattice searches over it."""
@@ -45,62 +52,70 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         normal = [i for i in range(model.get_piece_size())
                   if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        self.pieces = {model.id_to_piece(i): (i, model.get_score(i)) for i in normal}
+        self.pieces = {model.id_to_piece(i): (model.get_score(i), pack_ids([i])) for i in normal}
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i
                          for i in range(model.get_piece_size()) if model.is_byte(i)}
         self.unknown_id = model.unk_id()
         self.longest = max(map(len, self.pieces))
-        self.spelt_score = min(s for _, s in self.pieces.values()) - 10
-        self.spelling = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
-        self.spelling |= {i: bytes([b]) for b, i in self.byte_ids.items()}
+        # Every beginning of a piece, with nothing where it's no piece itself.
+        self.begun = {p[:n]: () for p in self.pieces for n in range(1, len(p))} | self.pieces
+        self.spelt_score = min(s for s, _ in self.pieces.values()) - 10
+        # What every id spells, one after another, with each one's length and place there.
+        spelling = {i: model.id_to_piece(i).replace(SPACE, " ").encode() for i in normal}
+        spelling |= {i: bytes([b]) for b, i in self.byte_ids.items()}
+        spelt = [spelling.get(i, b"") for i in range(model.get_piece_size())]
+        self.letters = np.frombuffer(b"".join(spelt), np.uint8)
+        self.lengths = np.array([len(s) for s in spelt], np.int32)
+        self.places = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
         # Where a space may start a piece but never follow a letter in one, words are apart.
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.pieces)
         self.word = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else r"(?s).+")
-        self.known: dict[str, tuple[tuple[int, ...], float, float]] = {}
+        self.known: dict[str, tuple[bytes, float, float]] = {}
         self.alternatives = lru_cache(50_000)(self._alternatives)
 
-    def edges(self, word: str, end: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
+    def spelt(self, char: str) -> tuple[float, bytes]:
+        """Score and ids of a character that is no piece."""
+        return self.spelt_score, pack_ids([self.byte_ids.get(b, self.unknown_id) for b in char.encode()])
+
+    def edges(self, word: str, end: int) -> list[tuple[int, float, bytes]]:
         """Pieces that end at a position: their start, score and ids."""
-        found = self.pieces
-        for start in range(max(0, end - self.longest), end):
-            hit = found.get(word[start:end])
-            if hit:
-                yield start, hit[1], (hit[0],)
-            elif start == end - 1:
-                ids = tuple(self.byte_ids.get(b, self.unknown_id) for b in word[start:end].encode())
-                yield start, self.spelt_score, ids
+        found = [(start, self.pieces.get(word[start:end])) for start in range(max(0, end - self.longest), end)]
+        found[-1] = end - 1, found[-1][1] or self.spelt(word[end - 1])
+        return [(start, *hit) for start, hit in found if hit]
 
     def forward(self, word: str) -> tuple[list[float], list[tuple], list[float]]:
         """Per position: the best score up to it, the edge it comes by, and what the next best loses."""
-        best, came, loss = [0.0], [()], [float("inf")]
-        for end in range(1, len(word) + 1):
-            top, second, edge = -float("inf"), -float("inf"), ()
-            for start, score, ids in self.edges(word, end):
-                total = best[start] + score
-                if total > top:
-                    top, second, edge = total, top, (start, ids)
-                elif total > second:
-                    second = total
-            best.append(top)
-            came.append(edge)
-            loss.append(top - second)
-        return best, came, loss
-
-    def solve(self, word: str) -> tuple[tuple[int, ...], float, float]:
+        n, begun = len(word), self.begun
+        best, second, came = [0.0] + [-INFINITE] * n, [-INFINITE] * (n + 1), [()] * (n + 1)
+        for start in range(n):
+            so_far, end = best[start], start + 1
+            hit = begun.get(word[start]) or self.spelt(word[start])
+            while hit is not None:
+                if hit:
+                    total = so_far + hit[0]
+                    if total > best[end]:
+                        second[end], best[end], came[end] = best[end], total, (start, hit[1])
+                    elif total > second[end]:
+                        second[end] = total
+                end += 1
+                hit = begun.get(word[start:end]) if end <= n else None
+        return best, came, [b - s for b, s in zip(best, second)]
+
+    def solve(self, word: str) -> tuple[bytes, float, float]:
         """Ids and score of the best segmentation, and what the second best loses."""
         best, came, loss = self.forward(word)
-        at, parts, least = len(word), [], float("inf")
+        at, parts, least = len(word), [], INFINITE
         while at:
             least = min(least, loss[at])
             at, ids = came[at]
             parts.append(ids)
-        result = tuple(chain.from_iterable(reversed(parts))), best[-1], least
+        result = b"".join(reversed(parts)), best[-1], least
         if len(self.known) >= KNOWN_WORDS:
             self.known.clear()
         self.known[word] = result
         return result
 
-    def _alternatives(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+    def _alternatives(self, word: str, n: int) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of a word: loss against the best, and ids."""
         best, _, _ = self.forward(word)
         # Of equal totals the one nearest to the start comes first, so ties are not searched in breadth.
@@ -112,8 +127,8 @@ class Pieces:
                 ids = []
                 while rest:
                     piece, rest = rest
-                    ids += piece
-                out.append((best[-1] + total, tuple(ids)))
+                    ids.append(piece)
+                out.append((best[-1] + total, b"".join(ids)))
                 continue
             for start, score, piece in self.edges(word, at):
                 order += 1
@@ -125,28 +140,31 @@ class Pieces:
         words = self.word.findall(SPACE + text.replace(" ", SPACE)) if text else []
         known, solve = self.known, self.solve
         solved = [known.get(w) or solve(w) for w in words]
-        score = sum(s[1] for s in solved)
+        best, scores, losses = zip(*solved) if solved else ((), (), ())
+        score = sum(scores)
         # The n best differ from the best only in the n - 1 words that lose least.
-        losses = [s[2] for s in solved]
-        cheapest = heapq.nsmallest(n - 1, range(len(words)), key=losses.__getitem__)
+        cheapest = heapq.nsmallest(n - 1, zip(losses, count()))
         ways = [(0.0, ())]
-        for at in sorted(k for k in cheapest if losses[k] < float("inf")):
+        for at in sorted(k for loss, k in cheapest if loss < INFINITE):
             options = self.alternatives(words[at], n)
             ways = heapq.nsmallest(n, ((lost + more, changes + ((at, k),) * (k > 0))
                                        for lost, changes in ways for k, (more, _) in enumerate(options)),
                                    key=lambda way: (way[0], way[1]))
         out = []
         for lost, changes in ways:
-            parts = [s[0] for s in solved]
+            parts = list(best)
             for at, k in changes:
                 parts[at] = self.alternatives(words[at], n)[k][1]
-            out.append((score - lost, np.fromiter(chain.from_iterable(parts), dtype="<u4")))
+            out.append((score - lost, np.frombuffer(b"".join(parts), "<u4")))
         return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that a sequence of ids spells."""
-        data = b"".join(map(self.spelling.__getitem__, ids.tolist()))
-        return data[1:].decode("utf-8", "replace")
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths, dtype=np.int32)
+        at = np.repeat(self.places[ids] - ends + lengths, lengths)
+        at += np.arange(len(at), dtype=np.int32)
+        return self.letters[at].tobytes()[1:].decode("utf-8", "replace")
 
 
 @lru_cache(1)
