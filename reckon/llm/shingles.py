@@ -1,7 +1,7 @@
 """Hashed word shingles of many texts at once.
 
 A text's words are hashed straight from its UTF-8 bytes, five neighbours make one shingle, and
-a document is the set of its shingles.  All steps are array operations over a few megabytes
+a document is the set of its shingles.  All steps are array operations over about a megabyte
 of text.  A shingle is a 48-bit number, so two different shingles of a pair of documents are
 taken for equal about once in a thousand million pairs.
 """
@@ -16,7 +16,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 TOKEN_BITS = 48
-PIECE_BYTES = 4 << 20    # of text are hashed together
+PIECE_BYTES = 1 << 20    # of text are hashed together
 PIECE_DOCS = 1 << (64 - TOKEN_BITS)
 
 _GAP = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -98,15 +98,15 @@ def _sets(data: np.ndarray, bounds: np.ndarray, rows: slice) -> Sets:
     return Sets(rows, keys & np.uint64((1 << TOKEN_BITS) - 1), owner, np.bincount(owner, minlength=len(counts)))
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[Sets]:
-    """The shingle sets of a column of texts, a few megabytes at a time; a null text's is empty."""
+def shingle_sets(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Sets]:
+    """The shingle sets of a column of texts, ``piece_bytes`` at a time; a null text's is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, int)
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        stop = int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[row] + piece_bytes, side="right")) - 1
         stop = min(max(stop, row + 1), row + PIECE_DOCS, len(texts))
         yield _sets(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], slice(row, stop))
         row = stop

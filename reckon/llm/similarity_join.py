@@ -39,7 +39,8 @@ SIMILAR_PERCENT = 75
 COMMON_SHARE = 1 / 2000          # of all documents hold a frequent shingle,
 COMMON_LEAST = 32                # and so many at least
 PAIR_CLASSES = 32
-COUNTED_TOKENS = 8 << 20         # different shingles that a task counts before it drops the rarest
+COUNTED_TOKENS = 2 << 20         # different shingles that a task counts before it drops the rarest
+DEALT_BYTES = 2 << 20            # of text are dealt out together
 BUCKET_TOKENS = 2 << 20          # are counted together
 LEAST_BUCKETS, MOST_BUCKETS = 256, 1 << (TOKEN_BITS - 32)
 BLOCK_DOCS = 1024                # are compared with one another at once,
@@ -127,7 +128,7 @@ def deal_tokens(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId() << 32, set()
         for batch in batches:
-            for sets in shingle_sets(batch.column("text")):
+            for sets in shingle_sets(batch.column("text"), DEALT_BYTES):
                 classes, part = sets.fingerprints(), part + 1
                 fresh = np.array([not (c in seen or seen.add(c)) for c in classes.tolist()], bool)
                 mine = fresh[sets.owner]
