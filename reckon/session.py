@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,13 +68,38 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(df: DataFrame, purpose: str) -> DataFrame:
+# For each open ``temporary_tables`` block, the folders written in it.
+_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("temporary_tables", default=())
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Tables that ``write_table`` writes inside this block are removed at its end.
+
+    Only a table written with ``keep`` outlives it, so a block ends by keeping its result.
+    """
+    written: list[str] = []
+    token = _blocks.set((*_blocks.get(), written))
+    try:
+        yield
+    finally:
+        _blocks.reset(token)
+        for path in written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+def write_table(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """Write ``df`` as Parquet to a new folder below the shared root and read it back.
 
     This cuts the lineage like a checkpoint does, survives lost executors,
-    and keeps the result columnar, so later reads prune columns.
+    and keeps the result columnar, so later reads prune columns.  ``keep`` hands
+    the table to whatever surrounds the innermost ``temporary_tables`` block.
     """
     spark = df.sparkSession
     path = work_folder(spark, purpose)
+    owner = _blocks.get()[:-1] if keep else _blocks.get()
+    if owner:
+        owner[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
