@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reckon.llm import packing, personal_data, quality_classifier, quality_rules, similarity_join
-from reckon.session import write_table
+from reckon.session import temporary_tables, write_table
 from reckon.sources.tables import read_table
 
 
@@ -58,5 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` of a folder of tables."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with temporary_tables(spark):
+            docs = write_table(stage(spark, docs, sf_dir), name.replace(" ", "-"), keep=True)
     return docs

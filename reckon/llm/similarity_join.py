@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reckon.llm.components import components
 from reckon.llm.shingles import TOKEN_BITS, mixed, shingle_sets
-from reckon.session import write_table
+from reckon.session import temporary_tables, write_table
 from reckon.sources.tables import read_table
 
 SIMILAR_PERCENT = 75
@@ -306,6 +306,11 @@ def verify(index: DataFrame) -> DataFrame:
 
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Size of every document's set, and the smallest id that its links reach."""
+    with temporary_tables(docs.sparkSession):
+        return write_table(_similar_documents(docs), "similar-documents", keep=True)
+
+
+def _similar_documents(docs: DataFrame) -> DataFrame:
     measured = write_table(measure_sets(docs), "shingle-sets")
     sets = measured.filter("token IS NULL").select("doc_id", "n_shingles", "class")
     documents, shingles = sets.agg(F.count("*"), F.sum("n_shingles")).first()
@@ -325,10 +330,12 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows that are equal in every column stay once; rows without an id stay.
     """
-    placed = write_table(similar_documents(docs), "similar-documents")
+    placed = similar_documents(docs)
     copies = placed.filter("doc_id != component_id").select("doc_id").distinct()
     repeated = placed.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
     kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return kept
     once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates()
     return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
