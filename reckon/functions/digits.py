@@ -38,5 +38,5 @@ def run_number(col: Column) -> Column:
     ``'4_old'`` are null.
     """
     text = ascii_digits(col)
-    return F.when(text.rlike(r"^[0-9]+$"),
+    return F.when(text.rlike(r"^[0-9]+\z"),
                   text.try_cast("decimal(38,0)").try_cast("bigint"))

@@ -19,7 +19,7 @@ WHITESPACE_CLASS = r"[\s\x1c-\x1f]"
 
 def drop_float_suffix(col: Column) -> Column:
     """Drop a trailing ``.0`` from an all-digit value (a whole number stored as a float)."""
-    return F.regexp_replace(col, r"^([0-9]+)\.0$", "$1")
+    return F.regexp_replace(col, r"^([0-9]+)\.0\z", "$1")
 
 
 def roster_key(col: Column, width: int = KEY_WIDTH) -> Column:
@@ -61,7 +61,7 @@ def unclipped_roster_key(col: Column, width: int = KEY_WIDTH) -> Column:
 
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col, rf"(?U)^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.regexp_replace(col, rf"(?U)^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z", "")
 
 
 def personnel_number(col: Column) -> Column:
@@ -72,12 +72,12 @@ def personnel_number(col: Column) -> Column:
 def birth_number_format(col: Column) -> Column:
     """Class of a typed birth number, first that applies."""
     return (F.when(col.isNull(), "null")
-            .when(col.rlike(r"^[0-9]{10}$"), "digits10")
-            .when(col.rlike(r"^[0-9]{9}$"), "digits9")
-            .when(col.rlike(r"^[0-9]{1,8}$"), "short_digits")
-            .when(col.rlike(r"^[0-9]{11,}$"), "long_digits")
-            .when(col.rlike(r"^[0-9]{6}/[0-9]{3,4}$"), "slash")
-            .when(col.rlike(r"^[0-9]+\.0$"), "float")
-            .when(col.rlike(rf"(?U)^{WHITESPACE_CLASS}+[0-9]+{WHITESPACE_CLASS}*$"
-                            rf"|^{WHITESPACE_CLASS}*[0-9]+{WHITESPACE_CLASS}+$"), "padded")
+            .when(col.rlike(r"^[0-9]{10}\z"), "digits10")
+            .when(col.rlike(r"^[0-9]{9}\z"), "digits9")
+            .when(col.rlike(r"^[0-9]{1,8}\z"), "short_digits")
+            .when(col.rlike(r"^[0-9]{11,}\z"), "long_digits")
+            .when(col.rlike(r"^[0-9]{6}/[0-9]{3,4}\z"), "slash")
+            .when(col.rlike(r"^[0-9]+\.0\z"), "float")
+            .when(col.rlike(rf"(?U)^{WHITESPACE_CLASS}+[0-9]+{WHITESPACE_CLASS}*\z"
+                            rf"|^{WHITESPACE_CLASS}*[0-9]+{WHITESPACE_CLASS}+\z"), "padded")
             .otherwise("other"))

@@ -31,9 +31,13 @@ def _missing_number(col: Column) -> Column:
     return col.isNull() | F.isnan(col) | (col == 0)
 
 
+# A plain decimal number; a cast alone would also read ``6d`` or ``0x6p0``.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def reads_as(col: Column, number: float) -> Column:
     """True when the text parses as a number equal to ``number``; never null."""
-    return F.coalesce(col.try_cast("double") == F.lit(number), F.lit(False))
+    return F.coalesce(col.rlike(NUMBER) & (col.try_cast("double") == F.lit(number)), F.lit(False))
 
 
 def exclusion_reason(count: str = "poc_cisel", code: str = "name_1",

@@ -1,7 +1,7 @@
 """Shared lazy plans of one reconciliation run over a folder of tables.
 
-Building a :class:`Run` only declares DataFrames; nothing executes until a
-job's result is written or collected.  Every job below derives from the
+Building a :class:`Run` only declares DataFrames; its two shared tables are
+written when a job first asks for them.  Every job below derives from the
 same few steps:
 
 registry documents ─parse, write─▶ profile ─┐
@@ -17,13 +17,8 @@ the small profile columns, never the records.  Acceptance is joined to
 the documents (one row each) before their records are exploded.
 
 Accepted batches are one row per batch and are written as a small table
-too.  Their rows are counted before any join: up to
-``BROADCAST_BATCH_ROWS`` the batch list is broadcast, so the roster and
-the documents are filtered where they are scanned, before any shuffle.
-Above that bound the filter is a shuffled semi-join (AQE splits skewed
-batches), and the roster is first deduplicated on (batch, personnel
-number) with map-side combine, so roster lines are never partitioned by
-batch alone.
+too, so its size is known when a join with it is planned: the roster and
+the documents are filtered before the roster is deduplicated.
 """
 
 from __future__ import annotations
@@ -43,10 +38,6 @@ from reckon.sources.registry_xml import (document_profile, document_records,
 from reckon.sources.tables import Tables
 
 
-# Most accepted batch ids (8 bytes each) that joins broadcast; above it they shuffle.
-BROADCAST_BATCH_ROWS = 2_000_000
-
-
 class Run:
     """The reconciliation plans over the tables in ``data_dir``."""
 
@@ -112,17 +103,8 @@ class Run:
             return batches
         return write_table(batches, "accepted")
 
-    @cached_property
-    def broadcast_accepted(self) -> bool:
-        """Whether the accepted batches are measured few enough to broadcast."""
-        if not self.shared_parse or self.accepted.isStreaming:
-            return False
-        return self.accepted.count() <= BROADCAST_BATCH_ROWS
-
     def _only_accepted(self, df: DataFrame, col: str, accepted_col: str) -> DataFrame:
         keys = self.accepted.select(F.col(accepted_col).alias(col))
-        if self.broadcast_accepted:
-            keys = F.broadcast(keys)
         return df.join(keys, col, "left_semi")
 
     # -- the two sides of accepted batches --------------------------------
@@ -140,11 +122,7 @@ class Run:
     @cached_property
     def left(self) -> DataFrame:
         """Roster survivors of accepted batches with key and name forms."""
-        if self.broadcast_accepted:
-            kept = survivors(self.roster)
-        else:
-            kept = self._only_accepted(survivors(self.tables.roster_rows), "batch_id", "batch_id")
-        return with_roster_names(kept, self.left_key)
+        return with_roster_names(survivors(self.roster), self.left_key)
 
     # -- results ----------------------------------------------------------
     @cached_property

@@ -74,12 +74,14 @@ def rolling_match_rate(spark: SparkSession, data_dir: str, days: int = 90) -> Da
     people = F.col("matches") + F.col("mismatches") + F.col("left_only")
     return out.select(
         "employer_id", "batch_id", "run_time", F.count(F.lit(1)).over(w).alias("window_batches"),
-        (F.sum("matches").over(w) / F.sum(people).over(w)).alias("rate_90d"))
+        F.try_divide(F.sum("matches").over(w), F.sum(people).over(w)).alias("rate_90d"))
 
 
 def approx_batch_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of survivors per batch, per employer."""
-    out = _outcomes(Run(spark, data_dir))
+    run = Run(spark, data_dir)
+    people = run.left.groupBy("batch_id").agg(F.count(F.lit(1)).alias("survivors"))
+    out = run.accepted.select("batch_id", "employer_id").join(people, "batch_id", "left").fillna(0, "survivors")
     q = F.percentile_approx("survivors", [0.5, 0.9], 10000)
     return (out.groupBy("employer_id")
             .agg(F.count(F.lit(1)).alias("batches"), q.alias("q"))

@@ -13,16 +13,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.operators.archive import assign_run_numbers
 from reckon.operators.intake import classify_files
 from reckon.operators.reconcile import COMPARISON_COLUMNS
 from reckon.operators.report import build_report
 from reckon.plans.context import Run
 from reckon.plans.report import report_labels
 from reckon.session import work_folder
-from reckon.sinks.report import write_reports
+from reckon.sinks.files import exists
+from reckon.sinks.report import check_reports, write_reports
 from reckon.sinks.resumable import read_committed, run_steps
-from reckon.sinks.snapshot import write_snapshot
+from reckon.sinks.snapshot import reserve_run_numbers, write_snapshot
 from reckon.sinks.staging import read_table, replace_table
 from reckon.sources.registry_xml import FIELDS
 from reckon.sources.tables import ROSTER_COLUMNS
@@ -65,7 +65,7 @@ def run_snapshot(spark: SparkSession, data_dir: str, out_root: str | None = None
     """Archive each accepted batch run under day label and run number; list what was archived."""
     run = Run(spark, data_dir)
     root = out_root or work_folder(spark, "archive")
-    numbers = assign_run_numbers(run.accepted, run.tables.run_log)
+    numbers = reserve_run_numbers(run.accepted, run.tables.run_log, root)
     raw = run.tables.registry_docs.select("file_id", "body")
     manifest = write_snapshot(numbers, _raw_files(run), raw, _staged_roster_rows(run),
                               _staged_registry_rows(run), root)
@@ -96,22 +96,35 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_root: str,
     """The whole run: intake check, staging, reconciliation, reports and the archive.
 
     Returns the folders written.  Rejected batches are kept with their
-    reason in ``quarantine``.
+    reason in ``quarantine``.  A second run into the same folder stops
+    before it writes anything if a batch was reported already;
+    ``overwrite_reports`` replaces the results of those batches instead.
     """
     run = Run(spark, data_dir)
     paths = {name: os.path.join(out_root, name) for name in
              ("quarantine", "staging", "comparison", "extras", "reports", "archive")}
-    run.check.filter(~F.col("ok")).write.mode("append").parquet(paths["quarantine"])
+    labels = report_labels(run)
+    if not overwrite_reports:
+        check_reports(labels, paths["reports"])
+    _quarantine(run, paths["quarantine"])
     replace_table(_staged_roster_rows(run), os.path.join(paths["staging"], "staged_roster"))
     replace_table(_staged_registry_rows(run), os.path.join(paths["staging"], "staged_registry"))
-    run.detail.select(*COMPARISON_COLUMNS).write.mode("append").partitionBy("batch_id") \
-        .parquet(paths["comparison"])
-    (run.extras.select("batch_id", "record_no", F.col("right_key").alias("extra_key"),
-                       F.col("display_name").alias("extra_name"))
-     .write.mode("append").partitionBy("batch_id").parquet(paths["extras"]))
-    write_reports(build_report(run.detail, run.extras), report_labels(run), paths["reports"],
-                  overwrite=overwrite_reports)
-    numbers = assign_run_numbers(run.accepted, run.tables.run_log)
+    extras = run.extras.select("batch_id", "record_no", F.col("right_key").alias("extra_key"),
+                               F.col("display_name").alias("extra_name"))
+    for rows, name in ((run.detail.select(*COMPARISON_COLUMNS), "comparison"), (extras, "extras")):
+        (rows.write.mode("overwrite" if overwrite_reports else "append")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(paths[name]))
+    write_reports(build_report(run.detail, run.extras), labels, paths["reports"], overwrite=overwrite_reports)
+    numbers = reserve_run_numbers(run.accepted, run.tables.run_log, paths["archive"])
     write_snapshot(numbers, _raw_files(run), run.tables.registry_docs.select("file_id", "body"),
                    _staged_roster_rows(run), _staged_registry_rows(run), paths["archive"])
     return paths
+
+
+def _quarantine(run: Run, path: str) -> None:
+    """Add the rejected batches that are not yet listed with the same reason."""
+    rejected = run.check.filter(~F.col("ok"))
+    if exists(run.spark, path):
+        listed = run.spark.read.schema(rejected.schema).parquet(path).select("batch_id", "reason")
+        rejected = rejected.join(listed, ["batch_id", "reason"], "left_anti").select(*rejected.columns)
+    rejected.write.mode("append").parquet(path)

@@ -6,10 +6,12 @@ Layout below the archive root, every table appended and partitioned by
 * ``raw_files``       – the raw registry file, byte for byte, by name;
 * ``staged_roster``   – the staged roster lines of the run;
 * ``staged_registry`` – the staged registry records of the run;
-* ``items``           – the manifest of archived items (written last).
+* ``items``           – the manifest of archived items (written last);
+* ``reserved``        – the run numbers that were taken, one folder per call.
 
-Run numbers come from the archive listing before anything is written, so
-a retry never appends into another run's folder.  A raw file whose bytes
+Run numbers continue the archive listing and the reserved numbers, and are
+reserved before anything else is written, so a second run never appends
+into another run's folder.  A run without items did not finish.  A raw file whose bytes
 are not available (a workbook known only from the listing) is listed
 with ``copied = false`` and a warning instead of failing the run.
 """
@@ -18,10 +20,14 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reckon.operators.archive import assign_run_numbers
+from reckon.sinks.files import exists
+
 log = logging.getLogger(__name__)
 
 PARTS = ["employer_id", "run_day", "run_seq"]
@@ -31,9 +37,21 @@ def _append(df: DataFrame, path: str) -> None:
     df.write.mode("append").partitionBy(*PARTS).parquet(path)
 
 
+def reserve_run_numbers(batches: DataFrame, run_log: DataFrame, root: str) -> DataFrame:
+    """Take the next run number of each batch's employer and day, and record it below ``root``."""
+    spark, path = batches.sparkSession, os.path.join(root, "reserved")
+    taken = run_log.select("employer_id", "day_label", "entry_name")
+    if exists(spark, path):
+        taken = taken.unionByName(spark.read.parquet(path).select(
+            "employer_id", F.col("run_day").alias("day_label"), F.col("run_seq").cast("string").alias("entry_name")))
+    own = os.path.join(path, f"call=c-{uuid.uuid4().hex}")
+    assign_run_numbers(batches, taken).write.parquet(own)
+    return spark.read.parquet(own)
+
+
 def write_snapshot(numbers: DataFrame, files: DataFrame, raw: DataFrame,
                    staged_roster: DataFrame, staged_registry: DataFrame, root: str) -> DataFrame:
-    """Archive the runs; returns the manifest of archived items.
+    """Archive the runs; returns the manifest of the items archived now.
 
     ``numbers``: ``batch_id, employer_id, run_day, run_seq`` per run.
     ``files``: ``batch_id, item, size_bytes, file_id`` of each raw input file.
@@ -52,8 +70,10 @@ def write_snapshot(numbers: DataFrame, files: DataFrame, raw: DataFrame,
         F.lit(None).cast("bigint").alias("size_bytes"), F.lit(True).alias("copied"))
     items = copies.select("batch_id", *PARTS, "item", "size_bytes", "copied").unionByName(tables)
     _append(items, os.path.join(root, "items"))
-    manifest = items.sparkSession.read.schema(items.schema).parquet(os.path.join(root, "items"))
-    failed = manifest.filter(~F.col("copied")).limit(20).collect()
-    for row in failed:
-        log.warning("could not copy %s of batch %s: bytes not available", row.item, row.batch_id)
+    manifest = items.sparkSession.read.schema(items.schema).parquet(os.path.join(root, "items")).join(
+        runs, ["batch_id", *PARTS], "left_semi")
+    failed = manifest.filter(~F.col("copied")).count()
+    if failed:
+        log.warning("%d files could not be copied, as their bytes are not available: see items with copied = false",
+                    failed)
     return manifest

@@ -51,9 +51,7 @@ def _update_file(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
     for pdf in batches:
         if pdf.empty:
             continue
-        micros = (pdf["loaded_at"].astype("int64") // 1000).tolist() \
-            if str(pdf["loaded_at"].dtype).startswith("datetime64[ns") \
-            else [int(t.timestamp() * 1_000_000) for t in pdf["loaded_at"]]
+        micros = pdf["micros"].tolist()
         on_time.extend(micros)
         first = min([first, *micros]) if first is not None else min(micros)
         if employer is None:
@@ -75,7 +73,9 @@ def stream_daily_arrivals(spark: SparkSession, data_dir: str, out_root: str | No
     lines = (table_stream(spark, data_dir, "roster_rows", files_per_trigger)
              .select("row_id", "employer_id", "file_id", "loaded_at")
              .withWatermark("loaded_at", f"{KEEP_STATE_DAYS} days")
-             .dropDuplicatesWithinWatermark(["row_id"]))
+             .dropDuplicatesWithinWatermark(["row_id"])
+             # As a number, a load time doesn't depend on the session's time zone.
+             .withColumn("micros", F.unix_micros("loaded_at")))
     per_file = lines.groupBy("file_id").applyInPandasWithState(
         _update_file, FILE_COUNTS_DDL, STATE_DDL, "update", GroupStateTimeout.EventTimeTimeout)
 

@@ -34,16 +34,3 @@ def test_every_record_is_partner_or_extra(spark, any_dir):
     m = model(any_dir)
     total = sum(len(recs) for _, recs in m["accepted"].values())
     assert len(partners) + len(extras) == total
-
-
-def test_shuffled_filter_beyond_the_broadcast_bound(spark, any_dir, monkeypatch):
-    from reckon.plans import context
-
-    monkeypatch.setattr(context, "BROADCAST_BATCH_ROWS", 0)
-    run = context.Run(spark, any_dir)
-    assert not run.broadcast_accepted
-    m = model(any_dir)
-    assert _rows(run.detail.select(*R.COMPARISON_COLUMNS)) == Counter(m["comparison"])
-    extras = run.extras.select("batch_id", "record_no", F.col("right_key").alias("extra_key"),
-                               F.col("display_name").alias("extra_name"))
-    assert _rows(extras) == Counter(m["extras"])

@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from golden import write_tables
 
 from reckon.plans import reconciliation
 from reckon.plans.outcomes import employer_match_summary
@@ -24,7 +25,7 @@ def sliced_copy(src, dst, slices, upto):
     os.makedirs(dst, exist_ok=True)
     for name in TABLES:
         if name not in ("roster_rows", "registry_docs"):
-            shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
+            shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     for name, col in (("roster_rows", "loaded_at"), ("registry_docs", "received_at")):
         table = pq.read_table(os.path.join(src, f"{name}.parquet"))
         table = table.sort_by(col)
@@ -82,3 +83,32 @@ def test_daily_arrivals(spark, any_dir, tmp_path):
     got = arrivals.stream_daily_arrivals(spark, any_dir, str(tmp_path / "a")).collect()
     assert {(r.employer_id, r.day): (r.on_time, r.late) for r in got} == {
         (e, d): (want[(e, d, "on_time")], want[(e, d, "late")]) for e, d, _ in want}
+
+
+def test_a_batch_rejected_later_disappears(spark, tmp_path):
+    source, data, out = str(tmp_path / "source"), str(tmp_path / "data"), str(tmp_path / "out")
+    write_tables(source)
+    for name in TABLES:
+        os.makedirs(os.path.join(data, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(data, f"{name}.parquet", "part-0.parquet"))
+    assert jobs.stream_reconciliation(spark, data, out).count() == 8
+    totals = str(tmp_path / "totals")
+    assert [r.batches for r in jobs.stream_match_totals(spark, data, totals).collect()] == [1]
+    # A second workbook arrives in the folder, so it no longer says which one counts.
+    listing = pq.read_table(os.path.join(source, "intake_files.parquet"))
+    more = listing.slice(0, 1).set_column(0, "file_id", [[82]]).set_column(
+        listing.column_names.index("file_name"), "file_name", [["lide2.xlsx"]])
+    pq.write_table(more, os.path.join(data, "intake_files.parquet", "part-1.parquet"))
+    assert reconciliation.reconcile_batches(spark, data).count() == 0
+    assert jobs.stream_reconciliation(spark, data, out).count() == 0
+    assert jobs.stream_match_totals(spark, data, totals).count() == 0
+
+
+def test_arrival_days_are_the_same_in_any_time_zone(spark, small_dir, tmp_path):
+    want = rows(arrivals.stream_daily_arrivals(spark, small_dir, str(tmp_path / "utc")))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows(arrivals.stream_daily_arrivals(spark, small_dir, str(tmp_path / "ny"))) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
