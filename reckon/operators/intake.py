@@ -29,7 +29,7 @@ def _ends_with_any(col, suffixes) -> F.Column:
     return cond
 
 
-def _kind(file_name) -> F.Column:
+def file_kind(file_name) -> F.Column:
     name = F.lower(file_name)
     listed = ~file_name.contains("/")
     return (F.when(listed & _ends_with_any(name, WORKBOOK_SUFFIXES), "workbook")
@@ -42,7 +42,7 @@ def classify_files(intake_files: DataFrame) -> DataFrame:
         "file_id", "batch_id",
         F.concat("folder", "file_name").alias("path"),
         "size_bytes", (~F.col("file_name").contains("/")).alias("listed"),
-        _kind(F.col("file_name")).alias("kind"))
+        file_kind(F.col("file_name")).alias("kind"))
 
 
 def file_counts(intake_files: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def file_counts(intake_files: DataFrame) -> DataFrame:
     One aggregation with map-side combine over the listing; the file ids
     are only meaningful when the matching count is 1.
     """
-    kind = _kind(F.col("file_name"))
+    kind = file_kind(F.col("file_name"))
     return (intake_files.groupBy("batch_id")
             .agg(F.max("employer_id").alias("employer_id"),
                  F.count(F.when(kind == "workbook", 1)).alias("workbooks"),

@@ -63,7 +63,7 @@ def category_date_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _readable_date(col) -> F.Column:
     """A calendar date parsed from exact ``yyyy-MM-dd`` text, else null."""
-    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_timestamp(col, F.lit("yyyy-MM-dd")).cast("date"))
 
 
