@@ -33,7 +33,7 @@ from reckon.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 BEST = 3
-KNOWN_WORDS = 400_000    # words whose result a task remembers
+KNOWN_WORDS = 400_000    # words in use whose result a task remembers, and as many older ones
 ROWS_AT_ONCE = 500       # texts whose ids are held before they are handed on
 SPACE = "▁"         # stands for a space in the vocabulary
 
@@ -71,6 +71,7 @@ class Pieces:
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.pieces)
         self.word = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else r"(?s).+")
         self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.older: dict[str, tuple[bytes, float, float]] = {}     # words in use move back to ``known``
         self.alternatives = lru_cache(50_000)(self._alternatives)
 
     def spelt(self, char: str) -> tuple[float, bytes]:
@@ -103,15 +104,19 @@ class Pieces:
 
     def solve(self, word: str) -> tuple[bytes, float, float]:
         """Ids and score of the best segmentation, and what the second best loses."""
-        best, came, loss = self.forward(word)
-        at, parts, least = len(word), [], INFINITE
-        while at:
-            least = min(least, loss[at])
-            at, ids = came[at]
-            parts.append(ids)
-        result = b"".join(reversed(parts)), best[-1], least
+        result = self.older.get(word)
+        if not result:
+            best, came, loss = self.forward(word)
+            at, parts, least = len(word), [], INFINITE
+            while at:
+                if loss[at] < least:
+                    least = loss[at]
+                at, ids = came[at]
+                parts.append(ids)
+            parts.reverse()
+            result = b"".join(parts), best[-1], least
         if len(self.known) >= KNOWN_WORDS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         self.known[word] = result
         return result
 
