@@ -10,13 +10,13 @@ from __future__ import annotations
 import argparse
 import os
 
-from reckon.plans import (archive, history, outcomes, pipeline, reconciliation, registry_audit,
+from reckon.plans import (archive, history, inbox, outcomes, pipeline, reconciliation, registry_audit,
                           report, roster_audit)
 from reckon.session import build_session
 from reckon.streaming import arrivals, jobs as streams
 
 MODULES = (reconciliation, roster_audit, registry_audit, outcomes, history, archive, report,
-           pipeline, streams, arrivals)
+           pipeline, inbox, streams, arrivals)
 
 
 def job_table() -> dict:

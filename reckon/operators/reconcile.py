@@ -80,30 +80,12 @@ def compare_detail(left: DataFrame, right: DataFrame) -> DataFrame:
         "left_sort", matched.alias("matched"))
 
 
-def compare(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One verdict row per survivor and partner (survivors without partner once)."""
-    return compare_detail(left, right).select(*COMPARISON_COLUMNS)
-
-
 def extras_detail(left: DataFrame, right: DataFrame) -> DataFrame:
     """Registry records whose key no survivor of the batch carries, with name forms."""
     keys = left.select("batch_id", F.col("left_key").alias("right_key"))
     return right.join(keys, ["batch_id", "right_key"], "left_anti")
 
 
-def extras(left: DataFrame, right: DataFrame) -> DataFrame:
-    """``batch_id, record_no, extra_key, extra_name`` of every extra record."""
-    return extras_detail(left, right).select(
-        "batch_id", "record_no", F.col("right_key").alias("extra_key"),
-        F.col("display_name").alias("extra_name"))
-
-
-def status_of(matched, verdict) -> F.Column:
-    return (F.when(verdict == VERDICT_MATCH, STATUS_MATCH)
-            .when(matched, STATUS_NAME_MISMATCH)
-            .otherwise(STATUS_LEFT_ONLY))
-
-
 def batch_outcomes(detail: DataFrame, extra_rows: DataFrame) -> DataFrame:
     """Per batch: matches, mismatches, left_only and extras (partial aggregates, then a join)."""
     comp = detail.groupBy("batch_id").agg(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reckon.functions.labels import month_label
-from reckon.operators.intake import file_counts
 from reckon.operators.similarity import similar_pairs
 from reckon.plans.context import Run
 from reckon.sources.registry_xml import DATE_FIELDS, FIELDS

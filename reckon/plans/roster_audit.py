@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.functions.keys import birth_number_format, personnel_number, roster_key
-from reckon.functions.names import compare_name, fold_accents, compare_name_from_folded, hyphens_to_spaces
+from reckon.functions.names import compare_name_from_folded, fold_accents, hyphens_to_spaces
 from reckon.operators.clusters import connected_components
 from reckon.operators.roster import dedup_personnel, eligible, exclusion_reason, prepared_roster
 from reckon.sources.tables import Tables
@@ -180,11 +180,6 @@ def same_name_other_key(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("keys") >= 2))
 
 
-def surname_form(col) -> F.Column:
-    """The comparison form of a surname alone."""
-    return compare_name(col)
-
-
 def approx_top_surnames(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The most frequent folded surnames over all roster lines, with their counts.
 

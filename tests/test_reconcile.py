@@ -1,7 +1,6 @@
 from collections import Counter
 
 from model import model
-from pyspark.sql import functions as F
 
 from reckon.plans import reconciliation as R
 

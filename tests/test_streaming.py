@@ -4,9 +4,7 @@ import os
 import shutil
 from collections import Counter
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 from golden import write_tables
 
 from reckon.plans import reconciliation
