@@ -33,7 +33,7 @@ from reckon.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 BEST = 3
-KNOWN_WORDS = 400_000    # words in use whose result a task remembers, and as many older ones
+KNOWN_WORDS = 600_000    # words in use whose result a task remembers, and as many older ones
 ROWS_AT_ONCE = 500       # texts whose ids are held before they are handed on
 SPACE = "▁"         # stands for a space in the vocabulary
 
