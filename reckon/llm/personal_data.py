@@ -35,11 +35,11 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Strings shaped like an identifier that the fixed patterns may miss.
-LOOSE = {
-    "email": re.compile(r"(?<![\w.%+-])[\w.%+-]++ ?[(\[]at[)\]] ?[\w-]++(?:(?: ?[(\[]dot[)\]] ?|\.)[\w-]++)+"),
-    "phone": re.compile(r"(?<![\w+.])\(?[0-9]{2,5}\)?(?:[\x20./-]\(?[0-9]{2,5}\)?){1,5}(?![\w.])"),
-    "card": re.compile(r"(?<![\w.-])[0-9]{12,19}(?![\w.-])"),
-}
+LOOSE_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]++ ?[(\[]at[)\]] ?[\w-]++(?:(?: ?[(\[]dot[)\]] ?|\.)[\w-]++)+")
+# Groups of digits up to the end of the number; a full stop or hyphen before a space ends it.
+NUMBER = re.compile(
+    r"(?<![\w+.])\(?(?:[01](?=[\x20.-]\(?[0-9]{3})|[0-9]{2,}+)"
+    r"(?:(?:\)[\x20./-]?|\x20?[/-]\x20?|[\x20.])\(?[0-9]{2,}+|[./-][0-9](?![0-9]))*+\)?(?!\w|[.-]\w)")
 WORD = re.compile(r"\w+")
 CONTEXT_CHARS = 60
 
@@ -89,20 +89,29 @@ def contexts(text: str, start: int, stop: int) -> list[str]:
         [f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
+def loose_spans(text: str) -> list[tuple[int, int, int]]:
+    """Start, kind and stop of every string shaped like an identifier."""
+    found = []
+    if "(at)" in text or "[at]" in text:
+        found += [(m.start(), 0, m.end()) for m in LOOSE_EMAIL.finditer(text)]
+    for m in NUMBER.finditer(text):
+        digits = sum(c.isdigit() for c in m[0])
+        if 12 <= digits <= 19:
+            found.append((m.start(), 2, m.end()))
+        if digits >= 6 or digits >= 4 and not m[0].strip("()").isdigit():
+            found.append((m.start(), 3, m.end()))
+    return sorted(found)
+
+
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple]:
     """Known identifiers and loosely shaped strings outside them, with their contexts."""
     out = [(a, k, b, True, text[a:b].lower(), contexts(text, a, b)) for a, k, b in known]
-    for kind, pattern in LOOSE.items():
-        if kind == "email" and "(at)" not in text and "[at]" not in text:
-            continue
-        inside = 0   # both lists are in order: one step through the known spans
-        for m in pattern.finditer(text):
-            while inside < len(known) and known[inside][0] < m.start() and known[inside][2] <= m.start():
-                inside += 1
-            if inside < len(known) and known[inside][0] < m.end():
-                continue
-            out.append((m.start(), KINDS.index(kind), m.end(), False, m[0].lower(),
-                        contexts(text, m.start(), m.end())))
+    inside = 0   # both lists are in order: one step through the known spans
+    for start, kind, stop in loose_spans(text):
+        while inside < len(known) and known[inside][2] <= start:
+            inside += 1
+        if inside == len(known) or known[inside][0] >= stop:
+            out.append((start, kind, stop, False, text[start:stop].lower(), contexts(text, start, stop)))
     return out
 
 

@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from reckon.llm.personal_data import KINDS, find_personal_data, redact, written
+from reckon.llm.personal_data import KINDS, find_personal_data, luhn, redact, written
 from reckon.sources.tables import read_table
 
 PATTERNS = {
@@ -59,6 +59,22 @@ def test_contexts_discover_identifiers_that_no_pattern_knows(spark):
     assert [clean[13], clean[14]] == texts[13:]
 
 
+def test_loose_numbers_are_found_whole(spark):
+    # Made-up numbers in forms that only their context gives away, in a sentence and at its end.
+    phones = ["030 555 0199", "555-0199", "030 5550199", "0305550199", "(555) 555-0199", "(555)555-0199", "1-800-555-0199", "030 / 555 01 99"]
+    cards = ["4111111111111112", "4111 1111 1111 1112", "4111-1111-1111-1112"]
+    texts = [f"please dial +49 30 55501{i:02d} today" for i in range(80)]
+    texts += [f"charge my card {n} today" for n in range(4000000000000000, 4000000000001200) if luhn(str(n))]
+    known = len(texts)
+    texts += [f"please dial {x}{end}" for x in phones for end in (" today", ".", ". Thanks", "!")]
+    texts += [f"charge my card {x}{end}" for x in cards for end in (" today", ".", ". Thanks", "!")]
+    clean = redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in clean:
+        if r.doc_id >= known:
+            start, kind = ("please dial", "PHONE") if texts[r.doc_id].startswith("please") else ("charge my card", "CARD")
+            assert re.fullmatch(rf"{start} <{kind}>( today|\.|\. Thanks|!)", r.text), (texts[r.doc_id], r.text)
+
+
 def test_redacted_rows_keep_their_columns(odd_documents, no_documents):
     clean = redact(odd_documents)
     assert clean.columns == odd_documents.columns
