@@ -3,8 +3,11 @@
 Addresses, card and phone numbers that follow the usual forms are found by patterns.  They
 seed a graph between contexts (the words beside an identifier) and identifiers: contexts
 that surround known identifiers gain confidence, confident contexts vouch for unknown
-strings of a fitting shape, and these become seeds of the next pass.  The graph is
-aggregated per context and identifier before every join, so a common word stays one row.
+strings of a fitting shape, and these become seeds of the next pass, until a pass finds
+nothing new.  An unseen string speaks against a context only as far as ordinary numbers
+(years, amounts, dates) stand there too, so a form may be frequent and still be discovered.
+The graph is aggregated per context and identifier before every join, so a common word stays
+one row.
 
 Defined cases: a null text counts as empty and has no spans; repeated rows are searched
 alike; a candidate needs ``MIN_SEEDS`` different identifiers behind its context, so clean
@@ -25,9 +28,9 @@ from reckon.session import write_table
 from reckon.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-PASSES = 2
+ORDINARY = -1            # kind of a number that isn't shaped like an identifier
 MIN_SEEDS = 5            # different known identifiers that a context must surround
-MIN_CONFIDENCE = 0.8     # share of known identifiers among all that it surrounds
+MIN_CONFIDENCE = 0.8     # share of known identifiers among these and the strings that speak against it
 
 LOCAL_PART = r"[A-Za-z0-9._%+-]"
 EMAIL = re.compile(rf"(?:{LOCAL_PART})+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -40,6 +43,8 @@ LOOSE_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]++ ?[(\[]at[)\]] ?[\w-]++(?:(?:
 NUMBER = re.compile(
     r"(?<![\w+.])\(?(?:[01](?=[\x20.-]\(?[0-9]{3})|[0-9]{2,}+)"
     r"(?:(?:\)[\x20./-]?|\x20?[/-]\x20?|[\x20.])\(?[0-9]{2,}+|[./-][0-9](?![0-9]))*+\)?(?!\w|[.-]\w)")
+DATE = re.compile(r"(?:1[0-9]|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:1[0-9]|20)[0-9]{2}")
+DIGITS = re.compile(r"(?<![\w.,])[0-9]++(?:[.,][0-9]++)*+(?!\w)")
 WORD = re.compile(r"\w+")
 CONTEXT_CHARS = 60
 
@@ -90,7 +95,7 @@ def contexts(text: str, start: int, stop: int) -> list[str]:
 
 
 def loose_spans(text: str) -> list[tuple[int, int, int]]:
-    """Start, kind and stop of every string shaped like an identifier."""
+    """Start, kind and stop of every string shaped like an identifier, and of ordinary numbers."""
     found = []
     if "(at)" in text or "[at]" in text:
         found += [(m.start(), 0, m.end()) for m in LOOSE_EMAIL.finditer(text)]
@@ -100,11 +105,14 @@ def loose_spans(text: str) -> list[tuple[int, int, int]]:
             found.append((m.start(), 2, m.end()))
         if digits >= 6 or digits >= 4 and not m[0].strip("()").isdigit():
             found.append((m.start(), 3, m.end()))
+            if digits < 7 or DATE.fullmatch(m[0]):
+                found.append((m.start(), ORDINARY, m.end()))
+    found += [(m.start(), ORDINARY, m.end()) for m in DIGITS.finditer(text) if sum(c.isdigit() for c in m[0]) < 6]
     return sorted(found)
 
 
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple]:
-    """Known identifiers and loosely shaped strings outside them, with their contexts."""
+    """Known identifiers, and loosely shaped strings and numbers outside them, with their contexts."""
     out = [(a, k, b, True, text[a:b].lower(), contexts(text, a, b)) for a, k, b in known]
     inside = 0   # both lists are in order: one step through the known spans
     for start, kind, stop in loose_spans(text):
@@ -133,19 +141,26 @@ def vouched(found: DataFrame) -> DataFrame:
         found.select(F.explode("candidates").alias("c")).select("c.*").select(
             "kind", "value", "known", F.explode("contexts").alias("context")).groupBy(
             "kind", "context", "value").agg(F.max("known").alias("known")), "identifier-contexts")
-    accepted = None
-    for _ in range(PASSES):
+    ordinary = edges.filter(F.col("kind") == ORDINARY).groupBy("context").agg(F.count("*").alias("ordinary"))
+    edges = edges.filter(F.col("kind") != ORDINARY)
+    accepted, size = None, 0
+    while True:
         graph = edges
         if accepted is not None:
             graph = edges.join(accepted.withColumn("new", F.lit(True)), ["kind", "value"], "left").withColumn(
                 "known", F.col("known") | F.coalesce("new", F.lit(False)))
         seeds = F.sum(F.col("known").cast("long"))
-        confident = graph.groupBy("kind", "context").agg(seeds.alias("seeds"), F.count("*").alias("all")).filter(
-            (F.col("seeds") >= MIN_SEEDS) & (F.col("seeds") >= MIN_CONFIDENCE * F.col("all"))
-            & (F.col("seeds") < F.col("all")))
+        seeded = graph.groupBy("kind", "context").agg(seeds.alias("seeds"), F.count("*").alias("all")).filter(
+            (F.col("seeds") >= MIN_SEEDS) & (F.col("seeds") < F.col("all")))
+        against = F.least(F.col("all") - F.col("seeds"), F.coalesce("ordinary", F.lit(0)))
+        confident = seeded.join(ordinary, "context", "left").filter(
+            F.col("seeds") >= MIN_CONFIDENCE * (F.col("seeds") + against))
         new = graph.filter(~F.col("known")).join(confident, ["kind", "context"], "left_semi").select(
             "kind", "value").distinct()
         accepted = write_table(new if accepted is None else accepted.union(new).distinct(), "identifiers")
+        before, size = size, accepted.count()
+        if size == before:
+            break
     return accepted
 
 

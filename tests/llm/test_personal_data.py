@@ -75,6 +75,21 @@ def test_loose_numbers_are_found_whole(spark):
             assert re.fullmatch(rf"{start} <{kind}>( today|\.|\. Thanks|!)", r.text), (texts[r.doc_id], r.text)
 
 
+def test_frequent_unseen_forms_and_chains_of_contexts(spark):
+    # Made-up texts: each phrase shares its numbers with the next one; only the first has known numbers.
+    texts = [f"please dial +49 30 55501{i:02d} today" for i in range(12)]
+    phrases = ["please dial", "our fax", "mobile line", "night desk", "front office"]
+    for k, phrase in enumerate(phrases):
+        texts += [f"{phrase} 030 555 {n:04d} today" for n in range(20 * k, 20 * k + 40)]
+    hidden = len(texts)
+    # Numbers of the same form where years and amounts stand as well are none.
+    texts += [f"in about +49 30 55502{i:02d} cases" for i in range(6)] + [f"in about {n} cases" for n in range(1990, 2020)]
+    texts += [f"in about 040 777 {n:04d} cases" for n in range(30)]
+    clean = {r.doc_id: r.text for r in redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all("<PHONE> today" in clean[i] for i in range(hidden))
+    assert all(clean[i] == texts[i] for i in range(hidden + 6, len(texts)))
+
+
 def test_redacted_rows_keep_their_columns(odd_documents, no_documents):
     clean = redact(odd_documents)
     assert clean.columns == odd_documents.columns
