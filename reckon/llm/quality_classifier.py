@@ -3,7 +3,8 @@
 Only texts marked good are trusted; all others are unlabelled.  A small network over
 features of the whole text minimises the non-negative unbiased risk: the positive part
 weighted by the class prior, plus the unlabelled part less the positives it must hold, cut
-off at zero.  The prior is the share of good texts among the labels of the training folds,
+off at zero.  The prior is the share of good texts among the labelled documents of the
+training folds; labels of documents that aren't in the table say nothing about it.  It is
 lowered by three standard errors: a prior that is too high reaches the cut-off before all bad
 texts are learned.
 
@@ -131,8 +132,9 @@ def _features(docs: DataFrame, ids: DataFrame) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit on the training folds of ``labels`` (``doc_id`` and ``quality`` 0 or 1)."""
-    seen = labels.filter((fold(F.col("doc_id")) != 0) & F.col("quality").isNotNull())
+    """Fit on the training folds of ``docs`` and their ``labels`` (``doc_id`` and ``quality`` 0 or 1)."""
+    seen = labels.filter((fold(F.col("doc_id")) != 0) & F.col("quality").isNotNull()).join(
+        docs.select("doc_id"), "doc_id", "left_semi")
     share, known = seen.agg(F.avg(F.col("quality").cast("double")), F.count("*")).first()
     share = 0.5 if share is None else share
     error = (share * (1 - share) / max(1, min(known, SAMPLE_ROWS))) ** 0.5

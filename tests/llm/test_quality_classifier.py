@@ -26,3 +26,11 @@ def test_without_labels_every_score_is_the_prior(spark, odd_documents, no_docume
     none = spark.createDataFrame([(1, None)], "doc_id long, quality int")
     assert {r.score for r in score(odd_documents, train(odd_documents, none)).collect()} == {train(odd_documents, none).prior}
     assert keep_good_texts(no_documents, none).collect() == []
+
+
+def test_labels_of_absent_documents_do_not_count(spark, mid_dir):
+    """Where most bad texts were removed before, the good ones that are left still score high."""
+    labels = read_table(spark, mid_dir, "labels").select("doc_id", "quality")
+    docs = read_table(spark, mid_dir, "documents").join(labels.filter("quality = 1"), "doc_id", "left_semi")
+    absent = spark.range(1 << 40, (1 << 40) + 20 * labels.count()).selectExpr("id AS doc_id", "0 AS quality")
+    assert keep_good_texts(docs, labels.unionByName(absent)).count() >= 0.95 * docs.count()
