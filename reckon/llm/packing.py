@@ -29,16 +29,17 @@ SEQUENCE_TOKENS = 1024
 END_ID = 0
 ID_BYTES = 4
 VOCABULARY = "byte_bpe_50k.tiktoken"
+CONTROL_IDS = {"<|endoftext|>": 50256}     # the rank file holds no control strings
 # How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file; control strings in a text are ordinary text."""
+    """The tokenizer of a rank file; a control string in a text is one id."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=CONTROL_IDS)
 
 
 def tokenise(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -47,7 +48,7 @@ def tokenise(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, part, before = load_encoding(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.array(encoding.encode_ordinary(t or "") + [END_ID], dtype="<u4") for t in batch.column("text").to_pylist()]
+            ids = [np.array(encoding.encode(t or "", allowed_special="all") + [END_ID], dtype="<u4") for t in batch.column("text").to_pylist()]
             lengths = np.array([len(x) for x in ids], dtype="int64")
             ends = before + np.cumsum(lengths)
             yield pa.record_batch({

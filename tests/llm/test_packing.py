@@ -13,7 +13,6 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 def check(docs, length=1024):
     """Pieces of a document make up its ids, and sequences are full but for the last."""
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = Counter((r.doc_id, tuple(tokenizer.encode(r.text or "", add_special_tokens=False).ids + [0])) for r in docs.collect())
     sequences = defaultdict(list)
     for r in pack(docs, os.path.join(FOLDER, VOCABULARY), length).collect():
@@ -40,3 +39,11 @@ def test_odd_rows(odd_documents, no_documents):
     check(odd_documents)
     check(odd_documents.filter("length(text) < 100"), 4)
     assert pack(no_documents, os.path.join(FOLDER, VOCABULARY)).collect() == []
+
+
+def test_control_strings_are_one_id(spark):
+    # Made-up texts that hold the control string.
+    texts = ["<|endoftext|>", "one <|endoftext|> two", "a<|endoftext|><|endoftext|>\n b", "<|endoftext|", "<|ENDOFTEXT|>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    check(docs)
+    assert pack(docs.limit(1), os.path.join(FOLDER, VOCABULARY)).first().doc_tokens == 2
