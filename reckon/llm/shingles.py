@@ -45,19 +45,29 @@ def _powers_upto(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def hashed_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and the number of words before each of the ``bounds``."""
+def word_places(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = _GAP) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end; ``gap`` tells for each byte whether it separates words, as ``bounds`` do."""
+    edge = np.zeros(len(data) + 1, bool)
+    edge[bounds] = True
+    word = np.zeros(len(data) + 2, bool)
+    word[1:-1] = ~gap[data]
+    starts = np.flatnonzero(word[1:-1] & (~word[:-2] | edge[:-1]))
+    return starts, np.flatnonzero(word[1:-1] & (~word[2:] | edge[1:])) + 1
+
+
+def hashed_places(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes between each start and end."""
     n = len(data)
     power, inverse = _powers_upto(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_CODE[data] * power[:n], out=sums[1:])
-    edge = np.zeros(n + 1, bool)
-    edge[bounds] = True
-    word = np.zeros(n + 2, bool)
-    word[1:-1] = ~_GAP[data]
-    starts = np.flatnonzero(word[1:-1] & (~word[:-2] | edge[:-1]))
-    ends = np.flatnonzero(word[1:-1] & (~word[2:] | edge[1:])) + 1
-    return mixed((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, bounds)
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def hashed_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and the number of words before each of the ``bounds``."""
+    starts, ends = word_places(data, bounds)
+    return hashed_places(data, starts, ends), np.searchsorted(starts, bounds)
 
 
 @dataclass
@@ -98,8 +108,11 @@ def _sets(data: np.ndarray, bounds: np.ndarray, rows: slice) -> Sets:
     return Sets(rows, keys & np.uint64((1 << TOKEN_BITS) - 1), owner, np.bincount(owner, minlength=len(counts)))
 
 
-def shingle_sets(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Sets]:
-    """The shingle sets of a column of texts, ``piece_bytes`` at a time; a null text's is empty."""
+def text_pieces(texts: pa.Array, piece_bytes: int, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, slice]]:
+    """A column of texts in pieces of whole texts: their bytes, where each begins and ends, and their rows.
+
+    A piece has ``piece_bytes`` and ``most`` texts at most, or a single longer one; a null text is empty.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, int)
@@ -107,6 +120,12 @@ def shingle_sets(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Se
     row = 0
     while row < len(texts):
         stop = int(np.searchsorted(offsets, offsets[row] + piece_bytes, side="right")) - 1
-        stop = min(max(stop, row + 1), row + PIECE_DOCS, len(texts))
-        yield _sets(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], slice(row, stop))
+        stop = min(max(stop, row + 1), row + most, len(texts))
+        yield data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], slice(row, stop)
         row = stop
+
+
+def shingle_sets(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Sets]:
+    """The shingle sets of a column of texts, ``piece_bytes`` at a time; a null text's is empty."""
+    for piece in text_pieces(texts, piece_bytes, PIECE_DOCS):
+        yield _sets(*piece)
