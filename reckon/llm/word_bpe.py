@@ -1,7 +1,7 @@
 """Byte-pair encoding with word ends: texts to token ids and back.
 
 A text is brought to its normal form, cut into words, and every word is merged by itself.  A
-short word is a row of part boundaries with the rank of the merge across each of them: the
+short word is a row of parts with the rank of the merge across each boundary between them: the
 lowest rank is looked for, its boundary deleted, and the two ranks beside it are refreshed.
 Long words take the same steps in the same order, with the ranks in a heap.
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import normalize
@@ -32,7 +33,7 @@ from reckon.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 ID_BYTES = 4
-SHORT_WORD = 64              # characters; longer words are merged by heap and not remembered
+SHORT_WORD = 64              # bytes; longer words are merged by heap and not remembered
 REMEMBERED_WORDS = 1 << 18
 NEVER = 1 << 62              # rank of two parts that don't merge
 
@@ -52,65 +53,66 @@ class WordBpe(dict):
         with open(path, encoding="utf-8") as file:
             recipe = json.load(file)
         model = recipe["model"]
+        vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
         controls = {t["content"]: t["id"] for t in recipe["added_tokens"]}
-        self.vocabulary, self.suffix = model["vocab"], model["end_of_word_suffix"]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
-        self.tokens = {i: token for token, i in (self.vocabulary | controls).items()}
+        self.tokens = {i: token for token, i in (vocabulary | controls).items()}
         self.controls = {text: i.to_bytes(ID_BYTES, "little") for text, i in controls.items()}
         self.control = regex.compile("(" + "|".join(map(regex.escape, sorted(controls, key=len, reverse=True))) + ")")
         self.words = regex.compile(recipe["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.characters = byte_characters()
+        characters = byte_characters()
+        self.inner = [vocabulary[characters[b]] for b in range(256)]
+        self.last = [vocabulary[characters[b] + suffix] for b in range(256)]
+        # The rank of a merge by the ids of both parts, and the id that each merge makes.
+        self.size = max(self.tokens) + 1
+        self.ranks = {vocabulary[a] * self.size + vocabulary[b]: rank for rank, (a, b) in enumerate(model["merges"])}
+        self.made = [vocabulary[a + b] for a, b in model["merges"]]
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array([self.vocabulary[part] for part in self.parts(word)], "<u4").tobytes()
-        if len(word) <= SHORT_WORD:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
+        data = word.encode()
+        parts = [self.inner[b] for b in data]
+        parts[-1] = self.last[data[-1]]
+        if len(parts) > SHORT_WORD:
+            return array("I", self.merged_by_heap(parts)).tobytes()
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        ids = self[word] = array("I", self.merged(parts)).tobytes()
         return ids
 
-    def parts(self, word: str) -> list[str]:
-        """The parts of a word that are left when no two neighbours merge any more."""
-        text = word.encode().decode("latin-1").translate(self.characters)
-        bounds = [*range(len(text)), len(text) + len(self.suffix)]
-        text += self.suffix
-        bounds = self.merged(text, bounds) if len(bounds) <= SHORT_WORD else self.merged_by_heap(text, bounds)
-        return [text[a:b] for a, b in zip(bounds, bounds[1:])]
-
-    def rank(self, text: str, start: int, middle: int, end: int) -> int:
-        return self.ranks.get((text[start:middle], text[middle:end]), NEVER)
-
-    def merged(self, text: str, bounds: list[int]) -> list[int]:
-        """Boundaries after all merges, found by scanning a row of ranks."""
-        ranks = [self.rank(text, *bounds[i:i + 3]) for i in range(len(bounds) - 2)]
+    def merged(self, parts: list[int]) -> list[int]:
+        """The parts that are left when no two neighbours merge any more, by scanning a row of ranks."""
+        size, rank = self.size, self.ranks.get
+        ranks = [rank(a * size + b, NEVER) for a, b in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) != NEVER:
             at = ranks.index(least)
-            del ranks[at], bounds[at + 1]
-            for i in (at - 1, at):
-                if 0 <= i < len(ranks):
-                    ranks[i] = self.rank(text, *bounds[i:i + 3])
-        return bounds
-
-    def merged_by_heap(self, text: str, bounds: list[int]) -> list[int]:
-        """The same boundaries in time that grows with the length, not with its square."""
-        before = dict(zip(bounds[1:], bounds))
-        after = dict(zip(bounds, bounds[1:]))
-        now = {b: self.rank(text, before[b], b, after[b]) for b in bounds[1:-1]}
-        waiting = [(rank, b) for b, rank in now.items() if rank != NEVER]
+            parts[at] = self.made[least]
+            del parts[at + 1], ranks[at]        # the boundary between the two parts
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] * size + parts[at], NEVER)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] * size + parts[at + 1], NEVER)
+        return parts
+
+    def merged_by_heap(self, parts: list[int]) -> list[int]:
+        """The same parts in time that grows with the length, not with its square."""
+        size, rank, end = self.size, self.ranks.get, len(parts)
+        before, after = list(range(-1, end)), list(range(1, end + 1))
+        ranks = [rank(a * size + b, NEVER) for a, b in zip(parts, parts[1:])] + [NEVER]      # with the part behind
+        waiting = [(r, at) for at, r in enumerate(ranks) if r != NEVER]
         heapq.heapify(waiting)
         while waiting:
-            rank, gone = heapq.heappop(waiting)
-            if now.get(gone) != rank:
-                continue        # deleted, or its neighbours have changed since
-            del now[gone]
-            left, right = before.pop(gone), after.pop(gone)
-            after[left], before[right] = right, left
-            for b in (left, right):
-                if b in now:
-                    now[b] = self.rank(text, before[b], b, after[b])
-                    if now[b] != NEVER:
-                        heapq.heappush(waiting, (now[b], b))
-        return [bounds[0], *sorted(now), bounds[-1]]
+            least, at = heapq.heappop(waiting)
+            if ranks[at] != least:
+                continue        # merged, or its neighbour has changed since
+            gone = after[at]
+            parts[at], parts[gone], ranks[gone] = self.made[least], None, NEVER
+            after[at] = after[gone]
+            before[after[at]] = at
+            for i in (before[at], at):
+                if i >= 0:
+                    ranks[i] = rank(parts[i] * size + parts[after[i]], NEVER) if after[i] < end else NEVER
+                    if ranks[i] != NEVER:
+                        heapq.heappush(waiting, (ranks[i], i))
+        return [p for p in parts if p is not None]
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, each as four bytes, lowest first."""
