@@ -35,8 +35,8 @@ INSIDE_PERCENT = 80          # of a phrase's occurrences within a longer one mak
 SCALE = 2_000_000
 TOP = 2000                   # phrases in the report of a language
 
-PIECE_BYTES, PIECE_TEXTS = 4 << 20, 1 << 20      # of text are read together
-TRIE_PHRASES = 1 << 20       # are counted in memory,
+PIECE_BYTES, PIECE_TEXTS = 2 << 20, 1 << 20      # of text are read together
+TRIE_PHRASES = 1 << 19       # are counted in memory,
 CONTAINER_PHRASES = 1 << 12  # and so many in a container that may burst
 PART_WORDS = 2 << 20         # of text for each part that runs are merged in
 MARK_BITS, SLAB_BITS = 27, 18        # size of the table of frequent phrases, and of a slab of it
@@ -78,8 +78,8 @@ def count_words(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch({"id": found.view(np.int64), "lang": batch.column("lang").take(pa.array(row[first])),
                                        "word": pa.array(words, pa.binary()).cast(pa.string()), "n": n})
 
-    return docs.mapInArrow(count, "id long, lang string, word string, n long").groupBy("id").agg(
-        F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "id long, lang string, word string, n long").groupBy(
+        "id", "lang", "word").agg(F.sum("n").alias("n"))
 
 
 def marks(phrases: DataFrame) -> np.ndarray:
@@ -108,7 +108,7 @@ class HatTrie:
     """Counts phrases, given as rows of word ids: a word trie over hash containers of packed endings."""
 
     def __init__(self, words: int):
-        self.words = words
+        self.words, self.size = words, 0
         self.root: Counter | dict = Counter()
 
     def add(self, phrases: np.ndarray) -> None:
@@ -116,19 +116,27 @@ class HatTrie:
 
     def _add(self, node: Counter | dict, phrases: np.ndarray, depth: int) -> Counter | dict:
         if isinstance(node, Counter):
-            node.update(self._packed(phrases, depth))
-            return self._burst(node, depth) if len(node) > CONTAINER_PHRASES and depth < self.words - 1 else node
+            self._count(node, self._packed(phrases, depth))
+            return self._burst(node) if len(node) > CONTAINER_PHRASES and depth < self.words - 1 else node
         edges = [0, *(np.flatnonzero(phrases[1:, depth] != phrases[:-1, depth]) + 1).tolist(), len(phrases)]
-        if depth == self.words - 2:      # containers below don't burst: their keys are packed together
-            packed = self._packed(phrases, depth + 1)
-            for a, b, word in zip(edges, edges[1:], phrases[edges[:-1], depth].tolist()):
-                node.setdefault(word, Counter()).update(packed[a:b])
-        else:
-            for a, b, word in zip(edges, edges[1:], phrases[edges[:-1], depth].tolist()):
-                node[word] = self._add(node.get(word, Counter()), phrases[a:b], depth + 1)
+        # The containers just above the last word never burst, so their keys are packed together.
+        packed = self._packed(phrases, depth + 1) if depth == self.words - 2 else None
+        for a, b, word in zip(edges, edges[1:], phrases[edges[:-1], depth].tolist()):
+            child = node.get(word)
+            if child is None:
+                child = node[word] = Counter()
+            if packed:
+                self._count(child, packed[a:b])
+            else:
+                node[word] = self._add(child, phrases[a:b], depth + 1)
         return node
 
-    def _burst(self, container: Counter, depth: int) -> dict:
+    def _count(self, container: Counter, endings: list[bytes]) -> None:
+        self.size -= len(container)
+        container.update(endings)
+        self.size += len(container)
+
+    def _burst(self, container: Counter) -> dict:
         """A node with a container for each next word, in place of one container."""
         endings = np.frombuffer(b"".join(container), np.uint64).reshape(len(container), -1)
         node: dict = {}
@@ -141,31 +149,28 @@ class HatTrie:
         endings = np.ascontiguousarray(phrases[:, depth:])
         return endings.view(f"V{8 * endings.shape[1]}").ravel().tolist() if len(endings) else []
 
-    def _containers(self, node: Counter | dict, path: tuple[int, ...]) -> Iterator[tuple[tuple[int, ...], Counter]]:
+    def containers(self, node: Counter | dict, path: tuple[int, ...] = ()) -> list[tuple[tuple[int, ...], Counter]]:
+        """All containers of a subtree, with the words that lead to them."""
         if isinstance(node, Counter):
-            yield path, node
-        else:
-            for word, child in node.items():
-                yield from self._containers(child, (*path, word))
-
-    def __len__(self) -> int:
-        return sum(len(c) for _, c in self._containers(self.root, ()))
+            return [(path, node)]
+        return [found for word, child in node.items() for found in self.containers(child, (*path, word))]
 
     def spill(self, keep: int) -> tuple[np.ndarray, np.ndarray]:
         """Take out whole subtrees, the newest first, until ``keep`` phrases are left: phrases and counts."""
-        taken, left = [], len(self)
-        while self.root and left > keep:
+        taken = []
+        while self.size > keep:
             if isinstance(self.root, Counter):
                 subtree, self.root = [((), self.root)], Counter()
             else:
                 word, child = self.root.popitem()
-                subtree = list(self._containers(child, (word,)))
-            left -= sum(len(c) for _, c in subtree)
+                subtree = self.containers(child, (word,))
+            self.size -= sum([len(c) for _, c in subtree])
             taken += subtree
         phrases, counts = [np.zeros((0, self.words), np.uint64)], [np.zeros(0, np.int64)]
         for depth in {len(path) for path, _ in taken}:
-            paths, containers = zip(*[(p, c) for p, c in taken if len(p) == depth])
-            beginnings = np.repeat(np.array(paths, np.uint64).reshape(len(paths), depth), list(map(len, containers)), axis=0)
+            paths, containers = zip(*[found for found in taken if len(found[0]) == depth])
+            paths = np.fromiter(chain.from_iterable(paths), np.uint64, depth * len(paths)).reshape(len(paths), depth)
+            beginnings = np.repeat(paths, list(map(len, containers)), axis=0)
             endings = np.frombuffer(b"".join(chain.from_iterable(containers)), np.uint64).reshape(len(beginnings), -1)
             phrases.append(np.hstack([beginnings, endings]))
             counts.append(np.fromiter(chain.from_iterable(c.values() for c in containers), np.int64, len(beginnings)))
@@ -198,7 +203,7 @@ def count_phrases(docs: DataFrame, words: int, parts: int, frequent: np.ndarray)
                 often = marked(known.value, phrase_ids(shorter))
                 at = np.flatnonzero(often[:-1] & often[1:] & (segment[:len(often) - 1] == segment[words - 1:]) if len(ids) >= words else [])
                 trie.add(ids[at[:, None] + np.arange(words)])
-                if len(trie) > TRIE_PHRASES:
+                if trie.size > TRIE_PHRASES:
                     yield sorted_runs(*trie.spill(TRIE_PHRASES // 2), parts)
         yield sorted_runs(*trie.spill(0), parts)
 

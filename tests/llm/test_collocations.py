@@ -70,11 +70,11 @@ def test_trie_counts_and_spills_whole_subtrees():
             phrases = pick.integers(0, 12, (20_000, words), dtype=np.uint64)
             want.update(map(tuple, phrases.tolist()))
             trie.add(phrases)
-            runs, counts = trie.spill(len(trie) // 2)
-            left = {next(iter(path)) for path, _ in trie._containers(trie.root, ()) if path}
+            runs, counts = trie.spill(trie.size // 2)
+            left = {next(iter(path)) for path, _ in trie.containers(trie.root) if path}
             assert not left & set(runs[:, 0].tolist())
             for phrase, n in zip(runs.tolist(), counts.tolist()):
                 got[tuple(phrase)] += n
         for phrase, n in zip(*[x.tolist() for x in trie.spill(0)]):
             got[tuple(phrase)] += n
-        assert got == want and len(trie) == 0
+        assert got == want and trie.size == 0
