@@ -14,13 +14,16 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from tokenizers import Tokenizer
 
 from reckon.session import write_table
 from reckon.sources.tables import read_table
@@ -34,6 +37,10 @@ CONTROL_IDS = {"<|endoftext|>": 50256}     # the rank file holds no control stri
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# A run of white space this long overflows the stack of the rank-file encoder.
+LONG_GAP = re.compile(r"\s{100000}")
+
+
 def load_encoding(path: str) -> tiktoken.Encoding:
     """The tokenizer of a rank file; a control string in a text is one id."""
     with open(path, "rb") as file:
@@ -42,13 +49,29 @@ def load_encoding(path: str) -> tiktoken.Encoding:
                              special_tokens=CONTROL_IDS)
 
 
+def encoder(path: str) -> Callable[[str], list[int]]:
+    """Encodes texts by a rank file, and those with very long gaps by the JSON file of the same name."""
+    encoding = load_encoding(path)
+
+    @lru_cache
+    def slower() -> Tokenizer:
+        return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= 100_000 and LONG_GAP.search(text):
+            return slower().encode(text, add_special_tokens=False).ids
+        return encoding.encode(text, allowed_special="all")
+
+    return encode
+
+
 def tokenise(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Ids of every document, its length, its partition and the ids before it there."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part, before = load_encoding(vocabulary), TaskContext.get().partitionId(), 0
+        encoded, part, before = encoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.array(encoding.encode(t or "", allowed_special="all") + [END_ID], dtype="<u4") for t in batch.column("text").to_pylist()]
+            ids = [np.array(encoded(t or "") + [END_ID], dtype="<u4") for t in batch.column("text").to_pylist()]
             lengths = np.array([len(x) for x in ids], dtype="int64")
             ends = before + np.cumsum(lengths)
             yield pa.record_batch({

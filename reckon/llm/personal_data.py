@@ -21,9 +21,9 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reckon.llm.columns import text_or_empty
 from reckon.session import write_table
 from reckon.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     """Start, kind and stop of everything that the fixed patterns find."""
     found = [(a, 0, b) for a, b in emails(text)]
     found += [(m.start(), 1, m.end()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 12 <= len(digits) <= 19 and luhn(digits):
@@ -183,27 +183,29 @@ def written(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
 
 
+def without(text: str, spans: list[dict]) -> str:
+    """A text whose ``spans``, in order, are replaced by their kinds; of overlapping ones the first counts."""
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += [text[at:span["start"]], f"<{KINDS[span['kind']].upper()}>"]
+        at = max(at, span["stop"])
+    return "".join([*parts, text[at:]])
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in angle brackets."""
-    names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
+
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([without(t, s) if s else t for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+
     found = find_personal_data(docs)
-    text = text_or_empty(found["doc"]["text"])
-
-    def step(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(
-            F.when(fresh, F.concat(done["parts"], F.array(gap, F.get(names, span["kind"])))).otherwise(
-                done["parts"]).alias("parts"), F.greatest(done["at"], span["stop"]).alias("at"))
-
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
-    clean = F.aggregate("spans", start, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    clean = F.when(F.size("spans") == 0, found["doc"]["text"]).otherwise(clean)
-    out = {c: found["doc"][c] for c in docs.columns} | {"text": clean}
+    found = found.select("doc", "spans", clean(found["doc"]["text"], found["spans"]).alias("clean"))
+    out = {c: found["doc"][c] for c in docs.columns} | {"text": found["clean"]}
     if "n_chars" in out:
         out["n_chars"] = F.when(F.size("spans") == 0, out["n_chars"]).otherwise(
-            F.length(clean).cast(docs.schema["n_chars"].dataType))
+            F.length("clean").cast(docs.schema["n_chars"].dataType))
     return found.select(*[value.alias(c) for c, value in out.items()])
 
 

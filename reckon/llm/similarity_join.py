@@ -328,16 +328,18 @@ def _similar_documents(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with only the smallest id of each group of similar documents, all columns kept.
 
-    Rows that are equal in every column stay once; rows without an id stay.
+    Where ids repeat, rows are told apart, so that each text stays once; rows without an id stay.
     """
-    placed = similar_documents(docs)
-    copies = placed.filter("doc_id != component_id").select("doc_id").distinct()
-    repeated = placed.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates()
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    if docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").isEmpty():
+        copies = similar_documents(docs).filter("doc_id != component_id").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    whole = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    rows = write_table(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", whole), "numbered-rows", keep=True)
+    placed = similar_documents(rows).select("doc_id", "component_id")
+    own = rows.filter("doc.doc_id IS NOT NULL").select("doc_id", F.struct("doc.doc_id", "doc_id").alias("place")).join(placed, "doc_id")
+    first = own.groupBy("component_id").agg(F.min("place").alias("first"))
+    copies = own.join(first, "component_id").filter("place != first").select("doc_id")
+    return rows.join(copies, "doc_id", "left_anti").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

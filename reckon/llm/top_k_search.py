@@ -7,12 +7,14 @@ significant slice down to find the k-th best row.  What the cut bits could still
 bounded, so only rows within that bound are scored exactly.
 
 Every block meets every group of queries in a task of its own, whose memory is bounded by
-the two sizes below; only k rows per query leave it.
-
-Defined cases: vectors that are null or hold null, non-finite or absurdly large components
-take no part; shorter vectors count as padded with zeros; ties go to the smaller id; a
-repeated query is answered once, repeated candidates are listed as often as they occur; an
-empty table gives an empty result; other columns of the input are ignored.
+the two sizes below; only k rows per query leave it.  Vectors with components too large for the
+bitmaps' arithmetic have blocks and groups of their own, which are scored by whole numbers of any size.
+
+Defined cases: vectors that are null or hold null or non-finite components take no part;
+shorter vectors count as padded with zeros; ties go to the smaller id; a score beyond 64 bits
+counts as the largest (or smallest) one; a repeated query is answered once, repeated candidates
+are listed as often as they occur; an empty table gives an empty result; other columns of the
+input are ignored.
 """
 
 from __future__ import annotations
@@ -29,20 +31,24 @@ from reckon.session import write_table
 from reckon.sources.tables import read_table
 
 BLOCK_ROWS = 32_768
-GROUP_QUERIES = 128
+GROUP_QUERIES = 2048
 SLICE_BITS = 7           # high bits of an attribute that are indexed
-LARGEST = 1 << 24        # of an attribute; beyond it a score could leave 64 bits
+LARGEST = 1 << 24        # of an attribute in the index; beyond it a score could leave 64 bits
 SCALE = 1024
 
 
 def quantised(vector: Column) -> Column:
-    """The components as integers: ``floor(1024 * x)``."""
-    return F.transform(vector, lambda x: F.floor(F.lit(float(SCALE)) * x.cast("double")))
+    """The components as whole numbers: ``floor(1024 * x)``, kept as doubles, which hold them exactly."""
+    def whole(x: Column) -> Column:
+        scaled = F.lit(float(SCALE)) * x.cast("double")
+        return F.when(F.abs(scaled) < 2.0 ** 53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return F.transform(vector, whole)
 
 
 def usable(vector: Column) -> Column:
-    limit = LARGEST / SCALE
-    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < limit)), F.lit(False))
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (
+        F.abs(x.cast("double")) < float("inf"))), F.lit(False))
 
 
 def add_slices(slices: list[list[np.ndarray]]) -> list[np.ndarray]:
@@ -138,47 +144,74 @@ class Block:
         return list(zip(self.ids[near][best].tolist(), scores[best].tolist()))
 
 
+def search_exactly(ids: np.ndarray, values: np.ndarray, own_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
+    """Id and score of the ``k`` best rows by whole numbers of any size."""
+    others = ids != own_id
+    ids, scores = ids[others], np.clip(values[others] @ query, -(1 << 63), (1 << 63) - 1).astype("int64")
+    best = np.lexsort((ids, ~scores))[:k]
+    return list(zip(ids[best].tolist(), scores[best].tolist()))
+
+
 def _matrix(frame: pd.DataFrame, width: int) -> np.ndarray:
-    out = np.zeros((len(frame), width), dtype=np.int64)
+    out = np.zeros((len(frame), width))
     for row, vector in enumerate(frame["vector"]):
         out[row, :len(vector)] = vector
     return out
 
 
 def _blobs(column: str, width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Gathers the rows of a partition into one row with their ids and vectors."""
+    """Gathers the rows of a partition into one row with their ids and vectors, and one for large vectors."""
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [(b["id"].to_numpy("int64"), _matrix(b, width).astype("int32")) for b in batches if len(b)]
-        if parts:
-            ids, values = (np.concatenate(x) for x in zip(*parts))
-            yield pd.DataFrame({column: [TaskContext.get().partitionId()], "ids": [ids.tobytes()],
-                                "vectors": [values.tobytes()]})
+        kinds: dict[bool, list] = {False: [], True: []}
+        for batch in batches:
+            ids, values = batch["id"].to_numpy("int64"), _matrix(batch, width)
+            large = (np.abs(values) >= LARGEST).any(axis=1)
+            kinds[False].append((ids[~large], values[~large].astype("int32")))
+            kinds[True].append((ids[large], values[large]))
+        for large, parts in kinds.items():
+            ids, values = (np.concatenate(x) for x in zip(*parts)) if parts else ((), ())
+            if len(ids):
+                yield pd.DataFrame({column: [2 * TaskContext.get().partitionId() + large], "large": [large],
+                                    "ids": [ids.tobytes()], "vectors": [values.tobytes()]})
 
     return gather
 
 
 def top_k(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` rows of highest score for every query; both have ``id`` and ``vector`` of integers."""
+    """The ``k`` rows of highest score for every query; both have ``id`` and ``vector`` of whole numbers."""
     rows = write_table(rows, "vectors")
     queries = write_table(queries.groupBy("id").agg(F.min("vector").alias("vector")), "query-vectors")
     n, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     asked, wide = queries.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     width = max(1, width, wide)
     n_blocks, n_groups = max(1, math.ceil(n / BLOCK_ROWS)), max(1, math.ceil(asked / GROUP_QUERIES))
-    blocks = rows.repartition(n_blocks).mapInPandas(_blobs("block", width), "block int, ids binary, vectors binary")
-    groups = queries.repartition(n_groups).mapInPandas(_blobs("group", width), "group int, ids binary, vectors binary")
-    blocks = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
-    groups = groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    blobs = "{} int, large boolean, ids binary, vectors binary"
+    blocks = write_table(rows.repartition(n_blocks).mapInPandas(_blobs("block", width), blobs.format("block")), "vector-blocks")
+    groups = write_table(queries.repartition(n_groups).mapInPandas(_blobs("group", width), blobs.format("group")), "query-groups")
+    # Odd numbers are those of blobs with large vectors.
+    blocks, groups = (
+        own.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(2 * n - 1), F.lit(2 if other.filter("large").isEmpty() else 1))))
+        for own, other, name, n in ((blocks, groups, "group", n_groups), (groups, blocks, "block", n_blocks)))
+
+    def unpacked(blob: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, bool]:
+        large = bool(blob["large"][0])
+        values = np.frombuffer(blob["vectors"][0], "float64" if large else "int32").reshape(-1, width)
+        return np.frombuffer(blob["ids"][0], "int64"), values, large
+
+    def integers(values: np.ndarray) -> np.ndarray:
+        return np.array([[int(x) for x in row] for row in values.tolist()], object)
 
     def search(block: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(block) and len(group):
-            (ids, values), (query_ids, vectors) = (
-                (np.frombuffer(x["ids"][0], "int64"),
-                 np.frombuffer(x["vectors"][0], "int32").reshape(-1, width).astype("int64")) for x in (block, group))
-            index = Block(ids, values)
-            found = [(q, *hit) for q, v in zip(query_ids.tolist(), vectors) for hit in index.search(q, v, k)]
+        if not len(block) or not len(group):
+            return pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "vec_id", "score")})
+        (ids, values, large), (query_ids, vectors, wide) = unpacked(block), unpacked(group)
+        if large or wide:
+            values = integers(values)
+            found = [(q, *hit) for q, v in zip(query_ids.tolist(), integers(vectors)) for hit in search_exactly(ids, values, q, v, k)]
+        else:
+            index = Block(ids, values.astype("int64"))
+            found = [(q, *hit) for q, v in zip(query_ids.tolist(), vectors.astype("int64")) for hit in index.search(q, v, k)]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     hits = blocks.groupBy("block", "group").cogroup(groups.groupBy("block", "group")).applyInPandas(

@@ -47,3 +47,8 @@ def test_control_strings_are_one_id(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     check(docs)
     assert pack(docs.limit(1), os.path.join(FOLDER, VOCABULARY)).first().doc_tokens == 2
+
+
+def test_very_long_gaps(spark):
+    texts = [" " * 1_000_000 + "a", "a\n" + "\n \t" * 200_000 + "b c", "x" * 200_000 + " " * 150_000]
+    check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))

@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from reckon.llm.personal_data import KINDS, find_personal_data, luhn, redact, written
+from reckon.llm.personal_data import KINDS, find_personal_data, known_spans, luhn, redact, written
 from reckon.sources.tables import read_table
 
 PATTERNS = {
@@ -95,3 +95,7 @@ def test_redacted_rows_keep_their_columns(odd_documents, no_documents):
     assert clean.columns == odd_documents.columns
     assert Counter(clean.collect()) == Counter(odd_documents.collect())
     assert redact(no_documents).collect() == []
+
+
+def test_addresses_with_thousands_of_zeros():
+    assert known_spans("0" * 5000 + ".0.0.0 and " + "0" * 5000 + "256.0.0.0") == [(0, 1, 5006)]

@@ -108,6 +108,13 @@ def test_one_of_each_group_stays(odd_documents, no_documents):
     assert keep_one_of_each(no_documents).collect() == []
 
 
+def test_repeated_ids_lose_no_text(spark):
+    a, b, c = ("one two three four five six", "seven eight nine ten eleven twelve", "red green blue black white grey")
+    rows = [(5, a), (3, a), (3, b), (4, b), (7, c), (7, c), (None, c), (2, None), (2, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.text or "") for r in kept) == [(0, c), (2, ""), (2, ""), (3, a), (3, b), (7, c)]
+
+
 def test_components_of_long_chains_and_hubs(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1500)] + [(5, 5), (2001, 2000)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
