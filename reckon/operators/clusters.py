@@ -1,12 +1,7 @@
 """Connected components of lines linked through shared values.
 
-Lines and the values they carry form a bipartite graph.  Labels start as
-each line's own id and are propagated as minima, line → value → line, one
-round per iteration, until no label changes.  Every round is a pair of
-joins and aggregations with map-side combine; the labels are
-checkpointed each round so the lineage stays short and a lost executor
-only repeats the current round.  No round has a cap: the loop ends when
-the labels are stable, which is the exact answer.
+Every line that carries a value is linked to the smallest line carrying it, so a value shared by
+many lines costs one link for each of them.  The links are then contracted.
 """
 
 from __future__ import annotations
@@ -14,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reckon.operators.components import components
+
 
 def connected_components(edges: DataFrame, node: str = "node", value_cols: list[str] | None = None,
                          nodes: DataFrame | None = None) -> DataFrame:
@@ -24,22 +21,9 @@ def connected_components(edges: DataFrame, node: str = "node", value_cols: list[
     without any edge, which form components of their own.
     """
     value_cols = list(value_cols or ["value"])
-    edges = edges.select(node, *value_cols).distinct()
-    ids = edges.select(node)
-    if nodes is not None:
-        ids = ids.unionByName(nodes.select(node))
-    labels = ids.distinct().withColumn("component", F.col(node)).checkpoint(eager=True)
-    while True:
-        per_value = (edges.join(labels, node)
-                     .groupBy(*value_cols).agg(F.min("component").alias("_v")))
-        reached = (edges.join(per_value, value_cols)
-                   .groupBy(node).agg(F.min("_v").alias("_v")))
-        updated = (labels.join(reached, node, "left")
-                   .select(node, F.least("component", F.coalesce("_v", "component"))
-                           .alias("component"))
-                   .checkpoint(eager=True))
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), node)
-                   .filter(F.col("component") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
+    least = edges.groupBy(*value_cols).agg(F.min(node).alias("_least"))
+    linked = components(edges.join(least, value_cols), node, "_least").withColumnRenamed("node", "_node")
+    ids = edges.select(node) if nodes is None else edges.select(node).unionByName(nodes.select(node))
+    ids = ids.distinct()
+    return ids.join(linked, ids[node] == linked["_node"], "left").select(
+        node, F.coalesce("component", node).alias("component"))

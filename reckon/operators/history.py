@@ -73,6 +73,8 @@ def key_status(detail: DataFrame, extras: DataFrame) -> DataFrame:
 
 STATUS_TABLE_COLUMNS = ("employer_id", "key", "status", "first_run_time", "last_run_time",
                         "last_batch_id")
+STATUS_TABLE = ("employer_id long, key string, status string, first_run_time timestamp, "
+                "last_run_time timestamp, last_batch_id long")
 
 
 def upsert_status(current: DataFrame | None, updates: DataFrame) -> DataFrame:

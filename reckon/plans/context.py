@@ -63,6 +63,12 @@ class Run:
         """A run for jobs that read the parsed documents only once (no checkpoint)."""
         return cls(spark, data_dir, shared_parse=False)
 
+    def part(self, batches: DataFrame) -> "Run":
+        """The same run for some accepted ``batches`` only, whose rows alone are read."""
+        part = Run(self.spark, left_key=self.left_key, tables=self.tables, parsed=self.parsed)
+        part.__dict__["accepted"] = self.accepted.join(batches, "batch_id", "left_semi")
+        return part
+
     # -- registry ---------------------------------------------------------
     @cached_property
     def parsed_once(self) -> DataFrame:

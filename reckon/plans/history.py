@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.operators.history import (batch_sequence, consecutive_pairs, key_status, presence,
+from reckon.operators.history import (STATUS_TABLE, batch_sequence, consecutive_pairs, key_status, presence,
                                       set_changes, upsert_status)
 from reckon.plans.context import Run
+from reckon.session import work_folder, write_table
+from reckon.sinks.keyed_table import KeyedTable
 
 
 def _survivor_keys(run: Run) -> DataFrame:
@@ -69,6 +71,11 @@ def batch_status_updates(run: Run) -> DataFrame:
         run.accepted.select("batch_id", "employer_id", "run_time"), "batch_id")
 
 
-def person_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current status table per employer and key after merging every accepted batch."""
-    return upsert_status(None, batch_status_updates(Run(spark, data_dir)))
+def person_status_upsert(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The current status table per employer and key after merging every accepted batch.
+
+    The table is kept below ``out_root``.  Batches may be merged one by one, repeatedly and in any order.
+    """
+    table = KeyedTable(spark, out_root or work_folder(spark, "person-status"), ["employer_id", "key"], STATUS_TABLE)
+    table.merge(write_table(batch_status_updates(Run(spark, data_dir)), "status-updates"), upsert_status)
+    return table.read()

@@ -18,11 +18,11 @@ from reckon.operators.reconcile import COMPARISON_COLUMNS
 from reckon.operators.report import build_report
 from reckon.plans.context import Run
 from reckon.plans.report import report_labels
-from reckon.session import work_folder
+from reckon.session import work_folder, write_table
 from reckon.sinks.files import exists
 from reckon.sinks.report import check_reports, write_reports
 from reckon.sinks.resumable import read_committed, run_steps
-from reckon.sinks.snapshot import reserve_run_numbers, write_snapshot
+from reckon.sinks.snapshot import reserve_run_numbers, unfinished_runs, write_snapshot
 from reckon.sinks.staging import read_table, replace_table
 from reckon.sources.registry_xml import FIELDS
 from reckon.sources.tables import ROSTER_COLUMNS
@@ -85,9 +85,11 @@ def resume_reconciliation(spark: SparkSession, data_dir: str, out_root: str | No
     root = out_root or work_folder(spark, "resumable")
 
     def compute(pending: DataFrame) -> DataFrame:
-        return run.detail.join(pending, "batch_id", "left_semi").select(*COMPARISON_COLUMNS)
+        return run.part(pending).detail.select(*COMPARISON_COLUMNS)
 
-    run_steps(run.accepted, compute, root, batches_per_step, max_steps)
+    sizes = run.roster.groupBy("batch_id").agg(F.count("*").alias("size"))
+    batches = run.accepted.select("batch_id").join(sizes, "batch_id", "left").fillna(0, ["size"])
+    run_steps(write_table(batches, "batch-sizes"), compute, root, batches_per_step, max_steps)
     return read_committed(spark, root, COMPARISON_SCHEMA).select(*COMPARISON_COLUMNS)
 
 
@@ -99,23 +101,25 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_root: str,
     reason in ``quarantine``.  A second run into the same folder stops
     before it writes anything if a batch was reported already;
     ``overwrite_reports`` replaces the results of those batches instead.
+    After a run that broke off, the next one replaces what it left.
     """
     run = Run(spark, data_dir)
     paths = {name: os.path.join(out_root, name) for name in
              ("quarantine", "staging", "comparison", "extras", "reports", "archive")}
     labels = report_labels(run)
     if not overwrite_reports:
-        check_reports(labels, paths["reports"])
+        own = unfinished_runs(spark, paths["archive"]).select("batch_id")
+        check_reports(write_table(labels.join(own, "batch_id", "left_anti"), "report-labels"), paths["reports"])
+    numbers = reserve_run_numbers(run.accepted, run.tables.run_log, paths["archive"])
     _quarantine(run, paths["quarantine"])
     replace_table(_staged_roster_rows(run), os.path.join(paths["staging"], "staged_roster"))
     replace_table(_staged_registry_rows(run), os.path.join(paths["staging"], "staged_registry"))
     extras = run.extras.select("batch_id", "record_no", F.col("right_key").alias("extra_key"),
                                F.col("display_name").alias("extra_name"))
     for rows, name in ((run.detail.select(*COMPARISON_COLUMNS), "comparison"), (extras, "extras")):
-        (rows.write.mode("overwrite" if overwrite_reports else "append")
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(paths[name]))
-    write_reports(build_report(run.detail, run.extras), labels, paths["reports"], overwrite=overwrite_reports)
-    numbers = reserve_run_numbers(run.accepted, run.tables.run_log, paths["archive"])
+    write_reports(build_report(run.detail, run.extras), labels, paths["reports"], overwrite=True)
     write_snapshot(numbers, _raw_files(run), run.tables.registry_docs.select("file_id", "body"),
                    _staged_roster_rows(run), _staged_registry_rows(run), paths["archive"])
     return paths

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.functions.labels import month_label
 from reckon.operators.similarity import similar_pairs
+from reckon.operators.spells import merge_periods
+from reckon.operators.versions import VERSION_KEYS, VERSIONS, merge_versions
 from reckon.plans.context import Run
+from reckon.session import work_folder, write_table
+from reckon.sinks.keyed_table import KeyedTable
 from reckon.sources.registry_xml import DATE_FIELDS, FIELDS
 from reckon.sources.tables import Tables
 
@@ -83,6 +87,16 @@ def employment_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("problem").isNotNull()))
 
 
+def employment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employer and registered person: unbroken spells of insurance over all its registry documents."""
+    reg = Run.single(spark, data_dir).registry.filter(F.col("right_key") != BLANK_KEY)
+    end = F.nullif(F.col("zamestnaniDo"), F.lit(""))
+    periods = reg.select("employer_id", "right_key", "received_at", "file_id", "record_no", end.alias("typed_end"),
+                         _readable_date(F.col("zamestnaniOd")).alias("start"), _readable_date(end).alias("end"))
+    valid = F.col("start").isNotNull() & (F.col("typed_end").isNull() | (F.col("end") >= F.col("start")))
+    return merge_periods(periods.filter(valid), ["employer_id", "right_key"], ["received_at", "file_id", "record_no"])
+
+
 def registry_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys listed more than once in one batch's registry documents."""
     reg = Run.single(spark, data_dir).registry.filter(F.col("right_key").isNotNull())
@@ -114,24 +128,20 @@ def late_registry_docs(spark: SparkSession, data_dir: str) -> DataFrame:
                     (delay / F.lit(float(MICROS_PER_HOUR))).alias("delay_hours")))
 
 
-def registry_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_name_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Versioned registered name per employer and key: one interval per run of one name.
 
-    Per (employer, key, document) the name is the smallest comparison name;
-    consecutive documents with the same name form one version.  The
-    windows are partitioned by (employer, key), which spreads even the
-    largest employer over many tasks.
+    Per (employer, key, document) the name is the smallest comparison name.  The names are
+    merged into the history kept below ``out_root``, where a later document with another
+    name closes the open version; documents may come one by one, repeatedly and in any order.
     """
     reg = Run.single(spark, data_dir).registry.filter(
         F.col("right_key").isNotNull() & (F.col("right_key") != BLANK_KEY))
     per_doc = (reg.groupBy("employer_id", "right_key", "file_id", "received_at")
                .agg(F.min("compare_name").alias("compare_name")))
-    w = Window.partitionBy("employer_id", "right_key").orderBy("received_at", "file_id")
-    starts = (per_doc.withColumn("prev", F.lag("compare_name").over(w))
-              .filter(F.col("prev").isNull() | (F.col("prev") != F.col("compare_name"))))
-    return (starts.withColumn("valid_to", F.lead("received_at").over(w))
-            .select("employer_id", "right_key", F.col("received_at").alias("valid_from"),
-                    "valid_to", "compare_name", F.col("valid_to").isNull().alias("is_current")))
+    table = KeyedTable(spark, out_root or work_folder(spark, "name-history"), VERSION_KEYS, VERSIONS)
+    table.merge(write_table(per_doc, "document-names"), merge_versions)
+    return table.read().drop("documents")
 
 
 def similar_registry_names(spark: SparkSession, data_dir: str, threshold: float = 0.8,

@@ -180,7 +180,7 @@ def same_name_other_key(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("keys") >= 2))
 
 
-def approx_top_surnames(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
+def approx_top_surnames(spark: SparkSession, data_dir: str, top: int = 200) -> DataFrame:
     """The most frequent folded surnames over all roster lines, with their counts.
 
     Counts are exact: raw surnames are counted with map-side combine first,

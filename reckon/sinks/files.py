@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+STATE = "_CURRENT-"
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -27,6 +33,30 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
         stream.close()
 
 
+def publish(spark: SparkSession, folder: str, text: str) -> None:
+    """Make ``text`` the current state of ``folder``: written aside, then renamed to the next number.
+
+    A crash at any point leaves the old state or the new one.
+    """
+    number = 1 + max((int(name.rpartition("-")[2]) for name in _states(spark, folder)), default=0)
+    aside = os.path.join(folder, f"_next-{uuid.uuid4().hex}")
+    write_text(spark, aside, text)
+    fs, source = _fs_and_path(spark, aside)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{STATE}{number:012d}"))
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"another writer changed {folder} at the same time")
+
+
+def published(spark: SparkSession, folder: str) -> str | None:
+    """The current state of ``folder``, or None."""
+    names = _states(spark, folder)
+    return read_text(spark, os.path.join(folder, max(names))) if names else None
+
+
+def _states(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_names(spark, folder) if name.startswith(STATE)]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):

@@ -16,13 +16,14 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reckon.sinks.files import exists
 
 LEDGER = "ledger"
 ATTEMPTS = "attempts"
+ROWS_PER_STEP = 100_000_000
 
 
 def completed(spark: SparkSession, root: str) -> DataFrame:
@@ -35,27 +36,33 @@ def completed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_steps(batches: DataFrame, compute: Callable[[DataFrame], DataFrame], root: str,
-              batches_per_step: int | None = None, max_steps: int | None = None) -> int:
+              batches_per_step: int | None = None, max_steps: int | None = None,
+              rows_per_step: int = ROWS_PER_STEP) -> int:
     """Compute and commit pending batches; returns the number of steps run.
 
-    ``batches`` lists ``batch_id`` of all batches to produce; ``compute``
+    ``batches`` lists ``batch_id`` and ``size`` of all batches to produce; ``compute``
     maps a DataFrame of batch ids to their result rows (with ``batch_id``).
-    ``batches_per_step`` bounds the work one step may lose; ``max_steps``
+    A step takes pending batches until their sizes reach ``rows_per_step``, or
+    ``batches_per_step`` of them, which bounds the work it may lose; ``max_steps``
     stops early (a later call resumes).
     """
     spark = batches.sparkSession
     steps = 0
     while max_steps is None or steps < max_steps:
-        pending = batches.select("batch_id").distinct().join(
+        pending = batches.select("batch_id", "size").join(
             completed(spark, root).select("batch_id"), "batch_id", "left_anti")
         if batches_per_step:
             pending = pending.orderBy("batch_id").limit(batches_per_step)
-        pending = pending.checkpoint(eager=True)
+        # One row per batch: what the batches before it hold.
+        before = F.sum("size").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+        pending = pending.withColumn("before", F.coalesce(before, F.lit(0))).filter(
+            F.col("before") < rows_per_step).select("batch_id").checkpoint(eager=True)
         if pending.limit(1).count() == 0:
             break
         attempt = f"a-{uuid.uuid4().hex}"
-        rows = compute(pending)
-        (rows.repartition("batch_id").write.mode("errorifexists").partitionBy("batch_id")
+        # Keeps batches together, but lets several tasks write a large one.
+        rows = compute(pending).hint("rebalance", "batch_id")
+        (rows.write.mode("errorifexists").partitionBy("batch_id")
          .parquet(os.path.join(root, ATTEMPTS, f"attempt={attempt}")))
         (pending.select("batch_id", F.lit(attempt).alias("attempt"))
          .write.mode("append").parquet(os.path.join(root, LEDGER)))

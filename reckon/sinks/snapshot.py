@@ -1,6 +1,6 @@
 """Run snapshots: each accepted batch run archived under day label and run number.
 
-Layout below the archive root, every table appended and partitioned by
+Layout below the archive root, every table partitioned by
 ``employer_id / run_day / run_seq``:
 
 * ``raw_files``       – the raw registry file, byte for byte, by name;
@@ -10,8 +10,9 @@ Layout below the archive root, every table appended and partitioned by
 * ``reserved``        – the run numbers that were taken, one folder per call.
 
 Run numbers continue the archive listing and the reserved numbers, and are
-reserved before anything else is written, so a second run never appends
-into another run's folder.  A run without items did not finish.  A raw file whose bytes
+reserved before anything else is written, so a second run never writes
+into another run's folder.  A run without items did not finish: when its batch
+is archived again, it keeps its number and what it had written is replaced.  A raw file whose bytes
 are not available (a workbook known only from the listing) is listed
 with ``copied = false`` and a warning instead of failing the run.
 """
@@ -22,9 +23,10 @@ import logging
 import os
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reckon.functions.labels import day_label
 from reckon.operators.archive import assign_run_numbers
 from reckon.sinks.files import exists
 
@@ -33,19 +35,41 @@ log = logging.getLogger(__name__)
 PARTS = ["employer_id", "run_day", "run_seq"]
 
 
-def _append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").partitionBy(*PARTS).parquet(path)
+def _replace(df: DataFrame, path: str) -> None:
+    """Write runs into their folders, in place of what an unfinished attempt left there."""
+    (df.repartitionByRange(*PARTS, "batch_id", "file_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(path))
 
 
-def reserve_run_numbers(batches: DataFrame, run_log: DataFrame, root: str) -> DataFrame:
-    """Take the next run number of each batch's employer and day, and record it below ``root``."""
+def unfinished_runs(spark: SparkSession, root: str, finished: DataFrame | None = None) -> DataFrame:
+    """Runs that took a number below ``root`` but aren't ``finished`` (by default: have no items)."""
+    schema = "batch_id long, employer_id long, run_day string, run_seq long"
+    reserved, items = os.path.join(root, "reserved"), os.path.join(root, "items")
+    if not exists(spark, reserved):
+        return spark.createDataFrame([], schema)
+    runs = spark.read.schema(schema).parquet(reserved).distinct()
+    if finished is None and exists(spark, items):
+        finished = spark.read.schema(schema).parquet(items)
+    return runs if finished is None else runs.join(finished, ["batch_id", *PARTS], "left_anti")
+
+
+def reserve_run_numbers(batches: DataFrame, run_log: DataFrame, root: str, unfinished: DataFrame | None = None) -> DataFrame:
+    """Take the next run number of each batch's employer and day, and record it below ``root``.
+
+    Batches of ``unfinished`` runs of that day keep theirs.
+    """
     spark, path = batches.sparkSession, os.path.join(root, "reserved")
+    own = os.path.join(path, f"call=c-{uuid.uuid4().hex}")
+    if unfinished is None:
+        unfinished = unfinished_runs(spark, root)
+    days = batches.select("batch_id", day_label(F.col("run_time")).alias("run_day"))
+    kept = unfinished.join(days, ["batch_id", "run_day"], "left_semi").select("batch_id", *PARTS)
     taken = run_log.select("employer_id", "day_label", "entry_name")
     if exists(spark, path):
         taken = taken.unionByName(spark.read.parquet(path).select(
             "employer_id", F.col("run_day").alias("day_label"), F.col("run_seq").cast("string").alias("entry_name")))
-    own = os.path.join(path, f"call=c-{uuid.uuid4().hex}")
-    assign_run_numbers(batches, taken).write.parquet(own)
+    new = assign_run_numbers(batches.join(kept, "batch_id", "left_anti"), taken)
+    kept.unionByName(new).write.parquet(own)
     return spark.read.parquet(own)
 
 
@@ -59,17 +83,16 @@ def write_snapshot(numbers: DataFrame, files: DataFrame, raw: DataFrame,
     ``staged_roster`` / ``staged_registry``: staged rows with ``batch_id``.
     """
     runs = numbers.select("batch_id", *PARTS)
-    copies = (files.join(raw, "file_id", "left").join(runs, "batch_id")
-              .withColumn("copied", F.col("body").isNotNull()))
-    _append(copies.filter("copied").select("batch_id", "item", "body", *PARTS),
-            os.path.join(root, "raw_files"))
-    _append(staged_roster.join(runs, "batch_id"), os.path.join(root, "staged_roster"))
-    _append(staged_registry.join(runs, "batch_id"), os.path.join(root, "staged_registry"))
+    available = raw.select("file_id", F.lit(True).alias("copied"))
+    copies = files.join(available, "file_id", "left").join(runs, "batch_id").withColumn("copied", F.coalesce("copied", F.lit(False)))
+    _replace(copies.join(raw, "file_id").select("batch_id", "file_id", "item", "body", *PARTS), os.path.join(root, "raw_files"))
+    _replace(staged_roster.join(runs, "batch_id"), os.path.join(root, "staged_roster"))
+    _replace(staged_registry.join(runs, "batch_id"), os.path.join(root, "staged_registry"))
     tables = runs.select("batch_id", *PARTS, F.explode(F.array(
-        F.lit("staged_roster"), F.lit("staged_registry"))).alias("item"),
+        F.lit("staged_roster"), F.lit("staged_registry"))).alias("item"), F.lit(None).cast("bigint").alias("file_id"),
         F.lit(None).cast("bigint").alias("size_bytes"), F.lit(True).alias("copied"))
-    items = copies.select("batch_id", *PARTS, "item", "size_bytes", "copied").unionByName(tables)
-    _append(items, os.path.join(root, "items"))
+    items = copies.select("batch_id", *PARTS, "item", "file_id", "size_bytes", "copied").unionByName(tables)
+    _replace(items, os.path.join(root, "items"))
     manifest = items.sparkSession.read.schema(items.schema).parquet(os.path.join(root, "items")).join(
         runs, ["batch_id", *PARTS], "left_semi")
     failed = manifest.filter(~F.col("copied")).count()

@@ -1,10 +1,9 @@
 """Staging tables that are replaced as a whole.
 
-A staging table lives in a folder holding immutable versions and a
-``_CURRENT`` pointer naming the live one.  Replacing it writes a complete
-new version first and only then moves the pointer, so readers see either
-the old content or the new, never a half-written table, and a failed write
-leaves the old content live.  Old versions are left in place.
+A staging table lives in a folder holding immutable versions and small state files, the last of
+which names the live version.  Replacing it writes a complete new version first and only then
+publishes its name, so readers see either the old content or the new, never a half-written
+table, and a failed write leaves the old content live.  Old versions are left in place.
 """
 
 from __future__ import annotations
@@ -14,24 +13,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reckon.sinks.files import read_text, write_text
-
-POINTER = "_CURRENT"
+from reckon.sinks.files import publish, published
 
 
 def replace_table(df: DataFrame, folder: str) -> str:
     """Write ``df`` as the new content of the staging table in ``folder``; return the version path."""
-    spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex}"
     path = os.path.join(folder, version)
     df.write.mode("errorifexists").parquet(path)
-    write_text(spark, os.path.join(folder, POINTER), version, overwrite=True)
+    publish(df.sparkSession, folder, version)
     return path
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
     """The live content of a staging table."""
-    version = read_text(spark, os.path.join(folder, POINTER))
+    version = published(spark, folder)
     if not version:
         raise FileNotFoundError(f"no staging table in {folder}")
     return spark.read.parquet(os.path.join(folder, version.strip()))

@@ -6,7 +6,8 @@ been read, so a workbook that breaks off gives none.  A sheet holds about a mill
 
 Cells come back as the text that was typed: numbers as stored, dates as ``yyyy-MM-dd``,
 formulas as their stored result; error cells and missing columns are null.  Rows without a
-value are left out, and ``src_row`` keeps the sheet's row number.
+value are left out, and ``src_row`` keeps the sheet's row number.  A workbook that can't be read
+has a heading without columns and no lines.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -27,13 +29,15 @@ TEXTS = ("os_cislo", "rod_cislo", "jmeno", "prijmeni", "name_1", "stredisko", "n
 NUMBERS = ("poc_cisel", "celk_odv", "uvazek")
 SCHEMA = pa.schema([(c, pa.int64()) for c in ("batch_id", "employer_id", "file_id", "src_row")]
                    + [(c, pa.string()) for c in TEXTS] + [(c, pa.float64()) for c in NUMBERS])
-DDL = ", ".join(f"{f.name} {({pa.int64(): 'long', pa.string(): 'string'}).get(f.type, 'double')}" for f in SCHEMA)
+SCHEMA = SCHEMA.append(pa.field("columns", pa.list_(pa.string())))      # only in the heading of a workbook
+DDL = ", ".join(f"{f.name} {({pa.int64(): 'long', pa.string(): 'string'}).get(f.type, 'double')}" for f in SCHEMA
+                if f.name != "columns") + ", columns array<string>"
 ROWS_AT_ONCE = 20_000
 
 BUILT_IN_DATES = {*range(14, 18), 22}    # numbers of the date formats that no workbook spells out
 QUOTED = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
 UNREADABLE = (zipfile.BadZipFile, ElementTree.ParseError, zlib.error, KeyError, ValueError, IndexError, EOFError,
-              OverflowError, NotImplementedError)
+              OverflowError, NotImplementedError, InvalidOperation)
 
 
 def _tag(element: ElementTree.Element) -> str:
@@ -77,8 +81,15 @@ def _column(reference: str) -> int:
     return number
 
 
-def sheet_lines(body: bytes) -> list[dict]:
-    """The lines of a workbook's first sheet; raises one of ``UNREADABLE`` if it can't be read."""
+def _plain(text: str) -> str:
+    """A stored number in plain digits, a whole one without a fraction."""
+    if not text.isdigit() and (number := Decimal(text)).is_finite():
+        return format(number.quantize(1) if number == number.to_integral_value() else number, "f")
+    return text
+
+
+def sheet_lines(body: bytes) -> tuple[list[str], list[dict]]:
+    """Known columns and lines of a workbook's first sheet; raises one of ``UNREADABLE`` if it can't be read."""
     with zipfile.ZipFile(io.BytesIO(body)) as book:
         strings = [_text(s) for s in _parts(book, "xl/sharedStrings.xml", "si")]
         dates = _date_styles(book)
@@ -96,19 +107,22 @@ def sheet_lines(body: bytes) -> list[dict]:
                 return strings[int(text)]
             if kind == "n" and int(cell.get("s", 0)) in dates:
                 return str(epoch + dt.timedelta(days=int(float(text))))
-            return text
+            return _plain(text) if kind == "n" else text
 
-        lines, header, number = [], None, 0
+        lines, header, number = [], {}, 0
         for row in _parts(book, _first_sheet(book), "row"):
             number, cells, at = int(row.get("r", number + 1)), {}, 0
             for cell in row:
                 at = _column(cell.get("r")) if cell.get("r") else at + 1
                 cells[at] = value(cell)
-            if header is None:
-                header = {at: (name or "").strip().lower() for at, name in cells.items()}
+            if number == 1:
+                for at, name in sorted(cells.items()):
+                    name = (name or "").strip().lower()
+                    if name in TEXTS + NUMBERS and name not in header.values():
+                        header[at] = name
             elif any(v not in (None, "") for v in cells.values()):
-                lines.append({"src_row": number} | {header[at]: v for at, v in cells.items() if at in header})
-        return lines
+                lines.append({header[at]: v for at, v in cells.items() if at in header} | {"src_row": number})
+        return list(header.values()), lines
 
 
 def _number(text: str | None) -> float | None:
@@ -118,20 +132,38 @@ def _number(text: str | None) -> float | None:
         return None
 
 
-def read_workbooks(files: DataFrame) -> DataFrame:
-    """Typed roster lines of workbook ``files`` (``batch_id``, ``employer_id``, ``file_id``, ``body``)."""
+def open_workbooks(files: DataFrame) -> DataFrame:
+    """A heading for each of the ``files`` (``columns``, but no ``src_row``), and its typed roster lines.
+
+    ``files`` has ``batch_id``, ``employer_id``, ``file_id`` and ``body``.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 file = batch.slice(i, 1).to_pylist()[0]
                 try:
-                    lines = sheet_lines(file.pop("body") or b"")
+                    columns, lines = sheet_lines(file.pop("body") or b"")
                 except UNREADABLE:
-                    continue
+                    columns, lines = None, []
+                yield pa.RecordBatch.from_pylist([file | {"columns": columns}], SCHEMA)
                 for first in range(0, len(lines), ROWS_AT_ONCE):
                     yield pa.RecordBatch.from_pylist(
-                        [line | {c: _number(line.get(c)) for c in NUMBERS} | file for line in lines[first:first + ROWS_AT_ONCE]],
-                        SCHEMA)
+                        [line | {c: _number(line.get(c)) for c in NUMBERS} | {c: line.get(c) or None for c in TEXTS} | file
+                         for line in lines[first:first + ROWS_AT_ONCE]], SCHEMA)
 
     return files.select("batch_id", "employer_id", "file_id", "body").mapInArrow(decode, DDL)
+
+
+def workbook_lines(opened: DataFrame) -> DataFrame:
+    return opened.filter("src_row IS NOT NULL").drop("columns")
+
+
+def workbook_headings(opened: DataFrame) -> DataFrame:
+    """``file_id`` and the known ``columns`` of each workbook; null if it can't be read."""
+    return opened.filter("src_row IS NULL").select("file_id", "batch_id", "employer_id", "columns")
+
+
+def read_workbooks(files: DataFrame) -> DataFrame:
+    """Typed roster lines of workbook ``files``."""
+    return workbook_lines(open_workbooks(files))
