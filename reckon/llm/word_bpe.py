@@ -159,10 +159,23 @@ def decoded(ids: Column, vocabulary: str) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """``ids`` of a text and the text ``decoded`` from them, made by one Python worker."""
+
+    @F.arrow_udf("ids binary, decoded string")
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            ids = pa.array((load(vocabulary).encode(t.as_py()) for t in texts), pa.binary())
+            decoded = pa.array((load(vocabulary).decode(i.as_py()) for i in ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return convert(text_or_empty(text))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens, and digests of both results."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", encoded(F.col("text"), vocabulary).alias("ids"))
-    return ids.select(
-        "doc_id", (F.octet_length("ids") / ID_BYTES).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", round_trip(F.col("text"), vocabulary).alias("t"))
+    return docs.select(
+        "doc_id", (F.octet_length("t.ids") / ID_BYTES).cast("long").alias("n_tokens"), F.sha2("t.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("t.decoded").cast("binary"), 256).alias("decoded_sha256"))
