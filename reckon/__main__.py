@@ -1,6 +1,7 @@
 """Command line: run the whole reconciliation, or one job, over a folder of tables.
 
     python -m reckon run  --data DIR --out DIR [--overwrite-reports]
+    python -m reckon inbox --data DIR --out DIR [--overwrite-reports]
     python -m reckon job NAME --data DIR --out DIR
     python -m reckon list
 """
@@ -10,13 +11,13 @@ from __future__ import annotations
 import argparse
 import os
 
-from reckon.plans import (archive, history, inbox, outcomes, pipeline, reconciliation, registry_audit,
+from reckon.plans import (archive, history, inbox, inbox_run, outcomes, pipeline, reconciliation, registry_audit,
                           report, roster_audit)
 from reckon.session import build_session
 from reckon.streaming import arrivals, jobs as streams
 
 MODULES = (reconciliation, roster_audit, registry_audit, outcomes, history, archive, report,
-           pipeline, inbox, streams, arrivals)
+           pipeline, inbox, inbox_run, streams, arrivals)
 
 
 def job_table() -> dict:
@@ -33,10 +34,12 @@ def job_table() -> dict:
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="reckon")
     sub = parser.add_subparsers(dest="command", required=True)
-    run = sub.add_parser("run", help="intake check, staging, reconciliation, reports, archive")
-    run.add_argument("--data", required=True)
-    run.add_argument("--out", required=True)
-    run.add_argument("--overwrite-reports", action="store_true")
+    for name, text in (("run", "intake check, staging, reconciliation, reports, archive"),
+                       ("inbox", "the same for raw workbooks and XML files, with one ledger row per folder")):
+        run = sub.add_parser(name, help=text)
+        run.add_argument("--data", required=True)
+        run.add_argument("--out", required=True)
+        run.add_argument("--overwrite-reports", action="store_true")
     one = sub.add_parser("job", help="run one job and write its result as Parquet")
     one.add_argument("name")
     one.add_argument("--data", required=True)
@@ -53,6 +56,8 @@ def main(argv=None) -> None:
         for name, path in pipeline.run_pipeline(spark, args.data, args.out,
                                                 args.overwrite_reports).items():
             print(f"{name}: {path}")
+    elif args.command == "inbox":
+        inbox_run.run_reconciliation(spark, args.data, args.out, args.overwrite_reports).orderBy("batch_id").show(truncate=False)
     else:
         result = job_table()[args.name](spark, args.data)
         result.write.mode("errorifexists").parquet(os.path.join(args.out, args.name))
