@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.functions.labels import day_label, month_label, report_name
-from reckon.operators.archive import archive_anomalies, archive_day_counts, assign_run_numbers
+from reckon.operators.archive import archive_anomalies, archive_day_counts
 from reckon.operators.intake import REASONS
 from reckon.plans.context import Run
+from reckon.plans.pipeline import archive_runs
+from reckon.session import work_folder
 from reckon.sources.tables import Tables
 
 
@@ -23,10 +25,13 @@ def run_archive_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_anomalies(Tables(spark, data_dir).run_log)
 
 
-def archive_run_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each accepted batch's archive day and run number, continuing the existing archive."""
-    run = Run.single(spark, data_dir)
-    return assign_run_numbers(run.accepted, run.tables.run_log)
+def archive_run_numbers(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Archive every accepted batch; return the day and run number it got, continuing the existing archive.
+
+    Numbers are reserved before anything is copied, and a file that can't be copied only warns.
+    """
+    numbers, _ = archive_runs(Run(spark, data_dir), out_root or work_folder(spark, "archive"))
+    return numbers.select("batch_id", "employer_id", "run_day", F.col("run_seq").cast("bigint"))
 
 
 def report_run_labels(spark: SparkSession, data_dir: str) -> DataFrame:

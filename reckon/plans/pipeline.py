@@ -61,14 +61,16 @@ def _raw_files(run: Run) -> DataFrame:
             .join(names, "file_id"))
 
 
-def run_snapshot(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Archive each accepted batch run under day label and run number; list what was archived."""
-    run = Run(spark, data_dir)
-    root = out_root or work_folder(spark, "archive")
+def archive_runs(run: Run, root: str) -> tuple[DataFrame, DataFrame]:
+    """Reserve run numbers, then archive raw inputs and staged rows under them; numbers and archived items."""
     numbers = reserve_run_numbers(run.accepted, run.tables.run_log, root)
     raw = run.tables.registry_docs.select("file_id", "body")
-    manifest = write_snapshot(numbers, _raw_files(run), raw, _staged_roster_rows(run),
-                              _staged_registry_rows(run), root)
+    return numbers, write_snapshot(numbers, _raw_files(run), raw, _staged_roster_rows(run), _staged_registry_rows(run), root)
+
+
+def run_snapshot(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Archive each accepted batch run under day label and run number; list what was archived."""
+    _, manifest = archive_runs(Run(spark, data_dir), out_root or work_folder(spark, "archive"))
     return manifest.select("batch_id", "employer_id", "run_day", F.col("run_seq").cast("bigint"),
                            "item", "size_bytes")
 

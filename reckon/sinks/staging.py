@@ -12,22 +12,29 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reckon.sinks.files import publish, published
 
 
-def replace_table(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as the new content of the staging table in ``folder``; return the version path."""
+def replace_table(df: DataFrame, folder: str, by: str | None = None) -> str:
+    """Write ``df`` as the new content of the staging table in ``folder``; return the version path.
+
+    With ``by``, every value of that column gets a folder of its own.
+    """
     version = f"v-{uuid.uuid4().hex}"
     path = os.path.join(folder, version)
-    df.write.mode("errorifexists").parquet(path)
+    # Rebalancing keeps a value's rows together, but lets several tasks write a large one.
+    writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
+    writer.mode("errorifexists").parquet(path)
     publish(df.sparkSession, folder, version)
     return path
 
 
-def read_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The live content of a staging table."""
+def read_table(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """The live content of a staging table; one written ``by`` a column needs its ``schema``."""
     version = published(spark, folder)
     if not version:
         raise FileNotFoundError(f"no staging table in {folder}")
-    return spark.read.parquet(os.path.join(folder, version.strip()))
+    path = os.path.join(folder, version.strip())
+    return spark.read.schema(schema).parquet(path).select(*schema.names) if schema else spark.read.parquet(path)

@@ -10,6 +10,7 @@ from golden import write_tables
 from reckon.plans import reconciliation
 from reckon.plans.outcomes import employer_match_summary
 from reckon.streaming import arrivals, jobs
+from reckon.streaming.io import KEYS_PER_BUCKET, read_arrivals, write_arrivals
 
 TABLES = ("employers", "intake_files", "roster_rows", "registry_docs", "run_log")
 
@@ -110,3 +111,19 @@ def test_arrival_days_are_the_same_in_any_time_zone(spark, small_dir, tmp_path):
         assert rows(arrivals.stream_daily_arrivals(spark, small_dir, str(tmp_path / "ny"))) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_micro_batch_reads_only_what_it_touched(spark, tmp_path):
+    key = lambda i: i * KEYS_PER_BUCKET
+    old = spark.createDataFrame([(key(i), f"old{i}") for i in range(20)] + [(key(3) + 1, "beside"), (None, "none")], "batch_id long, v string")
+    new = spark.createDataFrame([(key(3), "new")], "batch_id long, v string")
+    write_arrivals(old, str(tmp_path), "log", 0, "batch_id")
+    for _ in range(2):      # a replay replaces what it wrote
+        write_arrivals(new, str(tmp_path), "log", 1, "batch_id")
+    got = read_arrivals(new.select("batch_id"), str(tmp_path), "log", "batch_id", new.schema)
+    assert rows(got) == Counter([(key(3), "old3", 0), (key(3), "new", 1)])
+    assert {f.split("bucket=")[1].split("/")[0] for f in got.inputFiles()} == {"3"}
+    every = read_arrivals(spark.range(0, key(2000), KEYS_PER_BUCKET).toDF("batch_id"), str(tmp_path), "log", "batch_id", new.schema)
+    assert every.count() == 21
+    unseen = spark.createDataFrame([(key(50),)], "batch_id long")
+    assert read_arrivals(unseen, str(tmp_path), "log", "batch_id", new.schema).collect() == []
