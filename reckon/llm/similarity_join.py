@@ -116,14 +116,24 @@ def common_tokens(measured: DataFrame, documents: int) -> np.ndarray:
     return np.sort(often.toPandas()["token"].to_numpy("int64").view(np.uint64))
 
 
-BLOBS = "part long, bucket int, tokens binary, owners binary, {} binary, classes binary, sizes binary, common binary"
+# Of a token, ``tokens`` hold the lower 32 bits, ``tops`` the upper 8, and the bucket's number the 8 between them.
+BLOBS = "part long, bucket int, tokens binary, tops binary, owners binary, holders binary, classes binary, sizes binary, common binary"
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """16-bit numbers, all lower bytes before all upper ones, which are much alike and so compress well."""
+    return numbers.view(np.uint8).reshape(-1, 2).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(2, len(data) // 2).T.copy().view(np.uint16).ravel()
 
 
 def deal_tokens(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
     """Shingles of all documents by hash bucket, packed, and one heading per part of the table."""
     known = docs.sparkSession.sparkContext.broadcast(common)
-    names = ["part", "bucket", "tokens", "owners", "holders", "classes", "sizes", "common"]
-    kinds = [pa.int64(), pa.int32()] + [pa.binary()] * 6
+    names = ["part", "bucket", "tokens", "tops", "owners", "holders", "classes", "sizes", "common"]
+    kinds = [pa.int64(), pa.int32()] + [pa.binary()] * 7
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId() << 32, set()
@@ -140,14 +150,21 @@ def deal_tokens(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
                 bucket = ((tokens >> np.uint64(32)) & np.uint64(buckets - 1)).astype(np.uint16)
                 order = np.argsort(bucket, kind="stable")
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
-                low, owner = tokens[order].astype(np.uint32), owner[order]
-                rows = [(part, b, low[i:j].tobytes(), owner[i:j].tobytes(), None, None, None, None)
+                tokens, owner = tokens[order], owner[order]
+                low, top = tokens.astype(np.uint32), (tokens >> np.uint64(TOKEN_BITS - 8)).astype(np.uint8)
+                rows = [(part, b, low[i:j].tobytes(), top[i:j].tobytes(), packed(owner[i:j]), None, None, None, None)
                         for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
-                rows.append((part, part % buckets, None, None, None, classes.tobytes(),
+                rows.append((part, part % buckets, None, None, None, None, classes.tobytes(),
                              np.where(fresh, sets.sizes, 0).astype(np.int64).tobytes(), heading.tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return docs.select("text").mapInArrow(deal, BLOBS.format("holders"))
+    return docs.select("text").mapInArrow(deal, BLOBS)
+
+
+def _joined(row: dict) -> np.ndarray:
+    """The whole tokens of a packed row."""
+    upper = (np.frombuffer(row["tops"], np.uint8).astype(np.uint64) << np.uint64(8)) | np.uint64(row["bucket"] & 255)
+    return (upper << np.uint64(32)) | np.frombuffer(row["tokens"], np.uint32).astype(np.uint64)
 
 
 def count_holders(blobs: pa.Table) -> pa.Table:
@@ -155,14 +172,14 @@ def count_holders(blobs: pa.Table) -> pa.Table:
     rows = blobs.to_pylist()
     bodies = [r for r in rows if r["tokens"] is not None]
     if bodies:
-        tokens = [np.frombuffer(r["tokens"], np.uint32) for r in bodies]
+        tokens = [_joined(r) for r in bodies]
         _, place, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
         holders, start = np.minimum(counts, 65535).astype(np.uint16)[place], 0
         for r, own in zip(bodies, tokens):
             n = holders[start:start + len(own)]
             start += len(own)
-            r |= {"tokens": own[n > 1].tobytes(), "owners": np.frombuffer(r["owners"], np.uint16)[n > 1].tobytes(),
-                  "holders": n[n > 1].tobytes()}
+            r |= {"tokens": own[n > 1].astype(np.uint32).tobytes(), "tops": np.frombuffer(r["tops"], np.uint8)[n > 1].tobytes(),
+                  "owners": packed(unpacked(r["owners"])[n > 1]), "holders": packed(n[n > 1])}
     return pa.Table.from_pylist([r for r in rows if r["tokens"] != b""], blobs.schema)
 
 
@@ -191,12 +208,10 @@ def index_part(blobs: pa.Table) -> pa.Table:
     classes, sizes = np.frombuffer(head["classes"], np.int64), np.frombuffer(head["sizes"], np.int64)
     common = np.frombuffer(head["common"], np.uint64)
     bodies = [r for r in rows if r["tokens"] is not None]
-    join = lambda column, kind: np.concatenate([np.zeros(0, kind)] + [np.frombuffer(r[column], kind) for r in bodies])
-    high = np.repeat(np.array([r["bucket"] for r in bodies], np.uint64), [len(r["tokens"]) // 4 for r in bodies])
-    tokens = np.concatenate([(high << np.uint64(32)) | join("tokens", np.uint32).astype(np.uint64),
-                             (common & np.uint64((1 << TOKEN_BITS) - 1)) | _COMMON])
-    owner = np.concatenate([join("owners", np.uint16).astype(np.int64), (common >> np.uint64(TOKEN_BITS)).astype(np.int64)])
-    holders = np.concatenate([join("holders", np.uint16).astype(np.int64), np.full(len(common), 1 << 20)])
+    join = lambda column: np.concatenate([np.zeros(0, np.int64)] + [unpacked(r[column]).astype(np.int64) for r in bodies])
+    tokens = np.concatenate([*map(_joined, bodies), (common & np.uint64((1 << TOKEN_BITS) - 1)) | _COMMON])
+    owner = np.concatenate([join("owners"), (common >> np.uint64(TOKEN_BITS)).astype(np.int64)])
+    holders = np.concatenate([join("holders"), np.full(len(common), 1 << 20)])
     order = np.lexsort((tokens, holders, owner))
     tokens, counts = tokens[order], np.bincount(owner, minlength=len(sizes))
     ends = np.cumsum(counts)
@@ -215,7 +230,7 @@ def index_part(blobs: pa.Table) -> pa.Table:
 
 def index_sets(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
     """``class``, ``size``, shared ``tokens`` and index ``signatures`` of every set that may have a partner."""
-    counted = deal_tokens(docs, common, buckets).groupBy("bucket").applyInArrow(count_holders, BLOBS.format("holders"))
+    counted = deal_tokens(docs, common, buckets).groupBy("bucket").applyInArrow(count_holders, BLOBS)
     return write_table(counted.groupBy("part").applyInArrow(
         index_part, "class long, size long, tokens binary, signatures array<long>"), "shingle-index")
 

@@ -2,8 +2,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from reckon.operators.components import components
-from reckon.llm.similarity_join import keep_one_of_each, similar_documents
+from reckon.llm.shingles import TOKEN_BITS, shingle_sets
+from reckon.llm.similarity_join import _joined, deal_tokens, keep_one_of_each, packed, similar_documents, unpacked
 from reckon.sources.tables import read_table
 
 
@@ -120,3 +125,18 @@ def test_components_of_long_chains_and_hubs(spark):
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
     want = {i: 0 for i in range(301)} | {i: 1000 for i in range(1000, 1500)} | {2000: 2000, 2001: 2000}
     assert got == want
+
+
+@pytest.mark.parametrize("buckets", (256, 4096, 65536))
+def test_dealt_shingles_keep_all_bits(spark, buckets):
+    text = " ".join(f"w{i}" for i in range(3000))
+    (sets,) = shingle_sets(pa.array([text]))
+    docs = spark.createDataFrame([(text,)], "text string").coalesce(1)
+    dealt = [r.asDict() for r in deal_tokens(docs, np.zeros(0, np.uint64), buckets).filter("tokens IS NOT NULL").collect()]
+    assert np.array_equal(np.sort(np.concatenate([_joined(r) for r in dealt])), sets.tokens)
+    assert int(sets.tokens.max()).bit_length() == TOKEN_BITS
+
+
+def test_packed_numbers_come_back():
+    for numbers in (np.zeros(0, np.uint16), np.array([0, 255, 256, 65535], np.uint16)):
+        assert np.array_equal(unpacked(packed(numbers)), numbers)
