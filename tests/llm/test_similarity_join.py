@@ -37,11 +37,18 @@ def grouped(rows):
     for i in distinct.values():
         for s in sets[i]:
             holders[s].append(i)
-    shared = Counter((a, b) for h in holders.values() for k, a in enumerate(h) for b in h[k + 1:])
-    for (a, b), n in shared.items():
-        if 100 * n >= 75 * (len(sets[a]) + len(sets[b]) - n):
-            a, b = sorted((find(a), find(b)))
-            root[b] = a
+    several = [h for h in holders.values() if len(h) > 1]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for k in range(0, len(several), 2048):
+        held = np.zeros((len(sets), 2048), np.float32)
+        for column, h in enumerate(several[k:k + 2048]):
+            held[h, column] = 1
+        shared += held @ held.T
+    sizes = np.array([len(s) for s in sets])
+    similar = (shared > 0) & (100 * shared >= 75 * (sizes[:, None] + sizes - shared))
+    for a, b in np.argwhere(np.triu(similar, 1)).tolist():
+        a, b = sorted((find(a), find(b)))
+        root[b] = a
     least = {}
     for i, (doc_id, _) in enumerate(rows):
         if sets[i] and doc_id is not None:
