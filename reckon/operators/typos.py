@@ -30,7 +30,7 @@ def _masked(key: str) -> F.Column:
                            F.substring(F.col(key), i + 1, F.length(key))))
 
 
-def _deleted(key: str) -> F.Column:
+def one_deleted(key: str) -> F.Column:
     # One variant per position: the key with that character removed.
     return F.transform(
         F.sequence(F.lit(1), F.length(key)),
@@ -53,11 +53,11 @@ def one_slip_pairs(left: DataFrame, right: DataFrame, group: list[str],
             .drop("_v").withColumn("slip", F.lit("substitution")))
 
     # Right key longer: delete one of its characters to reach the left key.
-    rdel = right.withColumn("_v", F.explode(_deleted(right_key)))
+    rdel = right.withColumn("_v", F.explode(one_deleted(right_key)))
     ins_right = (left.withColumn("_v", F.col(left_key)).join(rdel, [*group, "_v"])
                  .drop("_v").withColumn("slip", F.lit("insertion")))
     # Left key longer.
-    ldel = left.withColumn("_v", F.explode(_deleted(left_key)))
+    ldel = left.withColumn("_v", F.explode(one_deleted(left_key)))
     ins_left = (ldel.join(right.withColumn("_v", F.col(right_key)), [*group, "_v"])
                 .drop("_v").withColumn("slip", F.lit("insertion")))
     cols = subs.columns

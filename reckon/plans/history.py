@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reckon.operators import episodes
 from reckon.operators.history import (STATUS_TABLE, batch_sequence, consecutive_pairs, key_status, presence,
                                       set_changes, upsert_status)
 from reckon.plans.context import Run
@@ -79,3 +80,9 @@ def person_status_upsert(spark: SparkSession, data_dir: str, out_root: str | Non
     table = KeyedTable(spark, out_root or work_folder(spark, "person-status"), ["employer_id", "key"], STATUS_TABLE)
     table.merge(write_table(batch_status_updates(Run(spark, data_dir)), "status-updates"), upsert_status)
     return table.read()
+
+
+def discrepancy_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's discrepancies: from the batch that first shows one until a later batch no longer does."""
+    run = Run(spark, data_dir)
+    return episodes.discrepancy_episodes(key_status(run.detail, run.extras), run.accepted)

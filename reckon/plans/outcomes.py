@@ -9,6 +9,7 @@ from reckon.functions.keys import drop_float_suffix, roster_key
 from reckon.functions.labels import month_label
 from reckon.functions.names import (compare_name, display_name, fold_accents, full_name,
                                     non_ascii_count, sort_name)
+from reckon.operators.proposals import PERSON, RECORD, candidates, propose
 from reckon.operators.reconcile import VERDICT_MATCH, batch_outcomes, match_rate
 from reckon.operators.roster import exclusion_reason
 from reckon.operators.typos import one_slip_pairs
@@ -274,3 +275,13 @@ def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("employer_id", "key")
             .agg(F.count_distinct("full_name").alias("raw_names"),
                  F.count_distinct("compare_name").alias("folded_names")))
+
+
+def leftover_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One proposal per person left over: the closest registry extra of the batch that nobody closer takes."""
+    run = Run(spark, data_dir)
+    people = run.detail.filter(~F.col("matched") & F.col("left_key").isNotNull() & (F.col("left_compare") != "")).select(
+        *PERSON, "left_key", F.col("left_compare").alias("left_name"))
+    records = run.extras.filter(F.col("right_key").isNotNull() & (F.col("compare_name") != "")).select(
+        *RECORD, F.col("right_key").alias("extra_key"), F.col("compare_name").alias("extra_name"))
+    return propose(candidates(write_table(people, "left-over"), write_table(records, "left-over")))

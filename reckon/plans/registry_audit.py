@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reckon.functions.keys import roster_key
 from reckon.functions.labels import month_label
+from reckon.operators.misfiled import best_rosters
 from reckon.operators.similarity import similar_pairs
 from reckon.operators.spells import merge_periods
 from reckon.operators.versions import VERSION_KEYS, VERSIONS, merge_versions
@@ -153,3 +155,12 @@ def similar_registry_names(spark: SparkSession, data_dir: str, threshold: float
     pairs = similar_pairs(reg, ["file_id", "record_no"], "batch_id", "compare_name", threshold)
     return (pairs.filter(~F.col("right_key_a").eqNullSafe(F.col("right_key_b")))
             .select("batch_id", "file_id_a", "record_no_a", "file_id_b", "record_no_b", "jaccard"))
+
+
+def misfiled_registries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registry document: how well its own batch's roster fits it, and which batch's roster fits best."""
+    run = Run.single(spark, data_dir)
+    real = F.col("key").isNotNull() & (F.col("key") != BLANK_KEY)
+    documents = run.registry.select("file_id", "batch_id", F.col("right_key").alias("key")).filter(real).distinct()
+    rosters = run.tables.roster_rows.select("batch_id", roster_key(F.col("rod_cislo")).alias("key")).filter(real).distinct()
+    return best_rosters(documents, rosters)
