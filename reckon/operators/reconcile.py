@@ -34,17 +34,25 @@ COMPARISON_COLUMNS = ("batch_id", "left_file_id", "left_src_row", "left_key", "l
                       "right_record_no", "right_key", "right_name", "verdict")
 
 
-def prepared_registry(records: DataFrame) -> DataFrame:
-    """The registry side: every record with padded key and name forms; no filter, no dedup."""
-    full = full_name(F.col("jmeno"), F.col("prijmeni"))
+def keyed_registry(records: DataFrame) -> DataFrame:
+    """Every record with its padded key."""
+    return records.withColumn("right_key", registry_key(F.col("cisloPojistence")))
+
+
+def with_registry_names(records: DataFrame) -> DataFrame:
+    """Add ``full_name``, ``sort_name``, ``compare_name`` and ``display_name``."""
     return (records
-            .withColumn("right_key", registry_key(F.col("cisloPojistence")))
-            .withColumn("full_name", full)
+            .withColumn("full_name", full_name(F.col("jmeno"), F.col("prijmeni")))
             .withColumn("sort_name", sort_name(F.col("full_name")))
             .withColumn("compare_name", compare_name(F.col("full_name")))
             .withColumn("display_name", display_name(F.col("compare_name"))))
 
 
+def prepared_registry(records: DataFrame) -> DataFrame:
+    """The registry side: every record with padded key and name forms; no filter, no dedup."""
+    return with_registry_names(keyed_registry(records))
+
+
 def _left_side(left: DataFrame) -> DataFrame:
     return left.select("batch_id", F.col("file_id").alias("left_file_id"),
                        F.col("src_row").alias("left_src_row"), "left_key",
@@ -80,10 +88,10 @@ def compare_detail(left: DataFrame, right: DataFrame) -> DataFrame:
         "left_sort", matched.alias("matched"))
 
 
-def extras_detail(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Registry records whose key no survivor of the batch carries, with name forms."""
+def extras_detail(left: DataFrame, records: DataFrame) -> DataFrame:
+    """Keyed records whose key no survivor of the batch carries, with name forms (made for these alone)."""
     keys = left.select("batch_id", F.col("left_key").alias("right_key"))
-    return right.join(keys, ["batch_id", "right_key"], "left_anti")
+    return with_registry_names(records.join(keys, ["batch_id", "right_key"], "left_anti"))
 
 
 def batch_outcomes(detail: DataFrame, extra_rows: DataFrame) -> DataFrame:

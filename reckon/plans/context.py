@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from reckon.functions.keys import roster_key
 from reckon.operators.intake import accepted_batches, intake_check
-from reckon.operators.reconcile import (compare_detail, extras_detail, prepared_registry)
+from reckon.operators.reconcile import (compare_detail, extras_detail, keyed_registry, prepared_registry,
+                                        with_registry_names)
 from reckon.operators.roster import survivors, with_roster_names
 from reckon.session import write_table
 from reckon.sources.registry_xml import (document_profile, document_records,
@@ -115,10 +116,15 @@ class Run:
 
     # -- the two sides of accepted batches --------------------------------
     @cached_property
-    def right(self) -> DataFrame:
-        """Records of the single registry file of each accepted batch, with key and names."""
+    def right_records(self) -> DataFrame:
+        """Records of the single registry file of each accepted batch, with their key."""
         docs = self._only_accepted(self.parsed, "file_id", "registry_file_id")
-        return prepared_registry(document_records(docs))
+        return keyed_registry(document_records(docs))
+
+    @cached_property
+    def right(self) -> DataFrame:
+        """The same records with their names."""
+        return with_registry_names(self.right_records)
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -137,4 +143,4 @@ class Run:
 
     @cached_property
     def extras(self) -> DataFrame:
-        return extras_detail(self.left, self.right)
+        return extras_detail(self.left, self.right_records)

@@ -148,13 +148,24 @@ def registry_name_history(spark: SparkSession, data_dir: str, out_root: str | No
 
 def similar_registry_names(spark: SparkSession, data_dir: str, threshold: float = 0.8,
                            min_length: int = 5) -> DataFrame:
-    """Pairs of records in one batch, with different keys, whose names are near-duplicates."""
-    reg = (Run.single(spark, data_dir).registry
-           .filter(F.length("compare_name") >= min_length)
-           .select("batch_id", "file_id", "record_no", "right_key", "compare_name"))
-    pairs = similar_pairs(reg, ["file_id", "record_no"], "batch_id", "compare_name", threshold)
-    return (pairs.filter(~F.col("right_key_a").eqNullSafe(F.col("right_key_b")))
-            .select("batch_id", "file_id_a", "record_no_a", "file_id_b", "record_no_b", "jaccard"))
+    """Pairs of records in one batch, with different keys, whose names are near-duplicates.
+
+    Each spelling is compared once per batch, however many records carry it.
+    """
+    reg = write_table(Run.single(spark, data_dir).registry.filter(F.length("compare_name") >= min_length).select(
+        "batch_id", F.struct("file_id", "record_no").alias("record"), "right_key", "compare_name"), "registry-names")
+    names = reg.select("batch_id", "compare_name").distinct()
+    name = F.col("compare_name")
+    alike = similar_pairs(names, ["compare_name"], "batch_id", "compare_name", threshold).unionByName(names.select(
+        "batch_id", name.alias("compare_name_a"), name.alias("compare_name_b"), F.lit(1.0).alias("jaccard")))
+    for side in "ab":
+        alike = alike.join(reg.select("batch_id", *[F.col(c).alias(f"{c}_{side}") for c in ("record", "right_key", "compare_name")]),
+                           ["batch_id", f"compare_name_{side}"])
+    once = (F.col("compare_name_a") != F.col("compare_name_b")) | (F.col("record_a") < F.col("record_b"))
+    return alike.filter(once & ~F.col("right_key_a").eqNullSafe(F.col("right_key_b"))).select(
+        "batch_id", F.least("record_a", "record_b").alias("a"), F.greatest("record_a", "record_b").alias("b"), "jaccard").select(
+        "batch_id", F.col("a.file_id").alias("file_id_a"), F.col("a.record_no").alias("record_no_a"),
+        F.col("b.file_id").alias("file_id_b"), F.col("b.record_no").alias("record_no_b"), "jaccard")
 
 
 def misfiled_registries(spark: SparkSession, data_dir: str) -> DataFrame:
