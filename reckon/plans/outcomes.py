@@ -196,7 +196,7 @@ def batch_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "batch_id", F.coalesce("comparison_rows", F.lit(0)).alias("comparison_rows"))
     out = batches.join(roster, "batch_id", "left").join(records, "batch_id", "left") \
         .join(comp, "batch_id", "left")
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
     return out.select("batch_id", zero("roster_rows"), zero("distinct_rows"), zero("eligible"),
                       zero("survivors"), zero("records"), "comparison_rows")
 
@@ -233,7 +233,7 @@ def approx_distinct_people(spark: SparkSession, data_dir: str, lg_k: int = 16) -
     both = roster.join(registry, "employer_id", "full")
     union = F.when(F.col("rs").isNull(), F.col("gs")).when(F.col("gs").isNull(), F.col("rs")) \
         .otherwise(F.hll_union("rs", "gs", True))
-    est = lambda c: F.coalesce(F.hll_sketch_estimate(c), F.lit(0)).cast("bigint")
+    est = lambda c: F.coalesce(F.hll_sketch_estimate(c), F.lit(0)).cast("bigint")
     return both.select("employer_id", est(F.col("rs")).alias("roster_people"),
                        est(F.col("gs")).alias("registry_people"), est(union).alias("all_people"))
 

@@ -63,7 +63,7 @@ def test_date_checks(spark, any_dir):
     want = set()
     for doc, i, rec in _records(any_dir):
         p = {f: readable(rec[f]) for f in ("zamestnaniOd", "zamestnaniDo", "statniKategorieOd", "statniKategorieDo")}
-        ok = lambda v: v not in (None, False)
+        ok = lambda v: v not in (None, False)
         if any(v is False for v in p.values()):
             kind = "unreadable"
         elif ok(p["zamestnaniOd"]) and ok(p["zamestnaniDo"]) and p["zamestnaniDo"] < p["zamestnaniOd"]:
