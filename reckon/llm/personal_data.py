@@ -183,6 +183,11 @@ def written(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
 
 
+def number_of(kind: int, spans: Column) -> Column:
+    """How many spans are of one kind."""
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def without(text: str, spans: list[dict]) -> str:
     """A text whose ``spans``, in order, are replaced by their kinds; of overlapping ones the first counts."""
     parts, at = [], 0
@@ -212,7 +217,6 @@ def redact(docs: DataFrame) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts per kind, and where it stands."""
     found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS)]
+    counts = [number_of(k, F.col("known")).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc.doc_id", *counts, F.sha2(written(F.col("known")), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))

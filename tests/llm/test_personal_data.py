@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from reckon.llm.personal_data import KINDS, find_personal_data, known_spans, luhn, redact, written
+from reckon.llm.personal_data import KINDS, find_personal_data, known_spans, luhn, personal_data, redact, written
 from reckon.sources.tables import read_table
 
 PATTERNS = {
@@ -49,6 +49,14 @@ def test_fixed_patterns(spark, mid_dir, odd_dir, odd_documents):
         check(docs)
 
 
+def test_counts_per_kind(spark, tmp_path):
+    # Made-up texts with different numbers of each kind.
+    texts = [None, "a@b.cd", "1.2.3.4 and 5.6.7.8", "4111 1111 1111 1111", "+49 30 1234567, +49 30 1234568, +49 30 1234569 or a@b.cd"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data(spark, str(tmp_path)).collect()}
+    assert got == {0: (0, 0, 0, 0), 1: (1, 0, 0, 0), 2: (0, 2, 0, 0), 3: (0, 0, 1, 0), 4: (1, 0, 0, 3)}
+
+
 def test_contexts_discover_identifiers_that_no_pattern_knows(spark):
     # Made-up texts: a phrase that introduces known numbers also introduces one of another form.
     texts = [f"For help please dial +49 30 55501{i:02d} today." for i in range(12)]
