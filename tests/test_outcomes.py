@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from model import compare_form, left_key, model, reason, right_key
 
+from reckon.operators.typos import one_slip_pairs
 from reckon.plans import outcomes as O
 
 
@@ -212,3 +213,17 @@ def test_approx_distinct_people_bounds(spark, any_dir, job):
         for est, true in ((got[emp].roster_people, len(ros)), (got[emp].registry_people, len(reg)),
                           (got[emp].all_people, len(ros | reg))):
             assert abs(est - true) <= (0.02 * true if true >= 1000 else 5)
+
+
+def test_slip_pairs_are_shuffled_however_small_the_tables_are(spark, tmp_path):
+    left_keys, right_keys = ["123", "1234", "9"], ["124", "1234", "12", "1", "99", "12345"]
+    for name, keys in (("left", left_keys), ("right", right_keys)):
+        rows = [(batch, key) for batch in (1, 2) for key in keys]
+        spark.createDataFrame(rows, f"batch_id long, {name}_key string").write.parquet(str(tmp_path / name))
+    pairs = one_slip_pairs(*[spark.read.parquet(str(tmp_path / name)) for name in ("left", "right")], ["batch_id"])
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    without_one = lambda key: {key[:i] + key[i + 1:] for i in range(len(key))}
+    expected = [(batch, a, b, "substitution" if len(a) == len(b) else "insertion")
+                for batch in (1, 2) for a in left_keys for b in right_keys
+                if len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1 or a in without_one(b) or b in without_one(a)]
+    assert sorted(map(tuple, pairs.select("batch_id", "left_key", "right_key", "slip").collect())) == sorted(expected)
