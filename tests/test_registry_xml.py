@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
-from reckon.sources.registry_xml import parse_document, parse_registry_docs
+from reckon.sources.registry_xml import PARSE_BYTES_AT_ONCE, _parse_batches, parse_document, parse_registry_docs
 
 NS = "urn:x-registry:insured-employees:1.0"
 
@@ -96,3 +97,16 @@ def test_spark_decoding_matches_python(spark):
     assert [r.asDict() for r in got[1].recs] == EXPECTED
     assert got[2].well_formed is False and got[3].well_formed is False
     assert got[1].received_at == when
+
+
+def test_records_are_handed_on_in_small_runs():
+    sizes = [len(make()), 0, None, PARSE_BYTES_AT_ONCE + 1, *[PARSE_BYTES_AT_ONCE // 4] * 9]
+    bodies = [make(), b"", None, *[make().ljust(size) for size in sizes[3:]]]
+    ids, when = pa.array(range(len(bodies))), pa.array([dt.datetime(2025, 3, 5)] * len(bodies), pa.timestamp("us", tz="UTC"))
+    batch = pa.RecordBatch.from_arrays([ids, ids, ids, when, pa.array(bodies, pa.binary())],
+                                       ["file_id", "batch_id", "employer_id", "received_at", "body"])
+    runs = list(_parse_batches(iter([batch])))
+    assert [i for run in runs for i in run["file_id"].to_pylist()] == list(range(len(bodies)))
+    assert [n for run in runs for n in run["bytes"].to_pylist()] == sizes
+    assert all(len(run) == 1 or sum(n or 0 for n in run["bytes"].to_pylist()) <= PARSE_BYTES_AT_ONCE for run in runs)
+    assert list(_parse_batches(iter([batch.slice(0, 0)]))) == []
