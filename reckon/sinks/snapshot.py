@@ -1,9 +1,9 @@
 """Run snapshots: each accepted batch run archived under day label and run number.
 
 Layout below the archive root, every table partitioned by
-``employer_id / run_day / run_seq``:
+``run_day / run_seq / lot``:
 
-* ``raw_files``       – the raw registry file, byte for byte, by name;
+* ``raw_files``       – the raw files, byte for byte, by name;
 * ``staged_roster``   – the staged roster lines of the run;
 * ``staged_registry`` – the staged registry records of the run;
 * ``items``           – the manifest of archived items (written last);
@@ -11,8 +11,10 @@ Layout below the archive root, every table partitioned by
 
 Run numbers continue the archive listing and the reserved numbers, and are
 reserved before anything else is written, so a second run never writes
-into another run's folder.  A run without items did not finish: when its batch
-is archived again, it keeps its number and what it had written is replaced.  A raw file whose bytes
+into another run's folder.  Runs archived together are a lot: those of one day and number share a
+folder, so the folders grow with days and numbers, not with employers.  A run without items did not
+finish: when its batch is archived again, it keeps its number and what its lot had written in that
+folder is replaced, unless the folder holds finished runs by then.  A raw file whose bytes
 are not available (a workbook known only from the listing) is listed
 with ``copied = false`` and a warning instead of failing the run.
 """
@@ -33,24 +35,38 @@ from reckon.sinks.files import exists
 log = logging.getLogger(__name__)
 
 PARTS = ["employer_id", "run_day", "run_seq"]
+FOLDERS = ["run_day", "run_seq", "lot"]
 
 
 def _replace(df: DataFrame, path: str) -> None:
     """Write runs into their folders, in place of what an unfinished attempt left there."""
-    (df.repartitionByRange(*PARTS, "batch_id", "file_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(path))
+    # A given number of tasks isn't merged: creating folders takes longer than writing small rows.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(tasks, *FOLDERS, "batch_id", "file_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*FOLDERS).parquet(path))
 
 
 def unfinished_runs(spark: SparkSession, root: str, finished: DataFrame | None = None) -> DataFrame:
-    """Runs that took a number below ``root`` but aren't ``finished`` (by default: have no items)."""
+    """Runs that took a number below ``root`` but aren't ``finished`` (by default: have no items).
+
+    A later finished run of the same batch and day finishes the earlier ones too.
+    ``lot`` is null where the run's folder holds finished runs, which must stay.
+    """
     schema = "batch_id long, employer_id long, run_day string, run_seq long"
     reserved, items = os.path.join(root, "reserved"), os.path.join(root, "items")
     if not exists(spark, reserved):
-        return spark.createDataFrame([], schema)
-    runs = spark.read.schema(schema).parquet(reserved).distinct()
+        return spark.createDataFrame([], f"{schema}, lot string")
+    runs = spark.read.schema(f"{schema}, lot string").parquet(reserved).select("batch_id", *PARTS, "lot").distinct()
     if finished is None and exists(spark, items):
         finished = spark.read.schema(schema).parquet(items)
-    return runs if finished is None else runs.join(finished, ["batch_id", *PARTS], "left_anti")
+    if finished is None:
+        finished = spark.createDataFrame([], schema)
+    last = finished.groupBy("batch_id", "employer_id", "run_day").agg(F.max("run_seq").alias("last"))
+    runs = runs.join(last, ["batch_id", "employer_id", "run_day"], "left").withColumn(
+        "finished", F.coalesce(F.col("run_seq") <= F.col("last"), F.lit(False)))
+    full = runs.filter("finished").select(*FOLDERS).distinct().withColumn("full", F.lit(True))
+    return runs.filter("NOT finished").join(full, FOLDERS, "left").groupBy("batch_id", *PARTS).agg(
+        F.max(F.when(F.col("full").isNull(), F.col("lot"))).alias("lot"))
 
 
 def reserve_run_numbers(batches: DataFrame, run_log: DataFrame, root: str, unfinished: DataFrame | None = None) -> DataFrame:
@@ -59,17 +75,19 @@ def reserve_run_numbers(batches: DataFrame, run_log: DataFrame, root: str, unfin
     Batches of ``unfinished`` runs of that day keep theirs.
     """
     spark, path = batches.sparkSession, os.path.join(root, "reserved")
-    own = os.path.join(path, f"call=c-{uuid.uuid4().hex}")
+    lot = f"c-{uuid.uuid4().hex}"
+    own = os.path.join(path, f"call={lot}")
     if unfinished is None:
         unfinished = unfinished_runs(spark, root)
     days = batches.select("batch_id", day_label(F.col("run_time")).alias("run_day"))
-    kept = unfinished.join(days, ["batch_id", "run_day"], "left_semi").select("batch_id", *PARTS)
+    kept = unfinished.join(days, ["batch_id", "run_day"], "left_semi").select(
+        "batch_id", *PARTS, F.coalesce("lot", F.lit(lot)).alias("lot"))
     taken = run_log.select("employer_id", "day_label", "entry_name")
     if exists(spark, path):
         taken = taken.unionByName(spark.read.parquet(path).select(
             "employer_id", F.col("run_day").alias("day_label"), F.col("run_seq").cast("string").alias("entry_name")))
     new = assign_run_numbers(batches.join(kept, "batch_id", "left_anti"), taken)
-    kept.unionByName(new).write.parquet(own)
+    kept.unionByName(new.withColumn("lot", F.lit(lot))).write.parquet(own)
     return spark.read.parquet(own)
 
 
@@ -77,21 +95,21 @@ def write_snapshot(numbers: DataFrame, files: DataFrame, raw: DataFrame,
                    staged_roster: DataFrame, staged_registry: DataFrame, root: str) -> DataFrame:
     """Archive the runs; returns the manifest of the items archived now.
 
-    ``numbers``: ``batch_id, employer_id, run_day, run_seq`` per run.
+    ``numbers``: ``batch_id, employer_id, run_day, run_seq, lot`` per run, as reserved.
     ``files``: ``batch_id, item, size_bytes, file_id`` of each raw input file.
     ``raw``: ``file_id, body`` for files whose bytes are available.
     ``staged_roster`` / ``staged_registry``: staged rows with ``batch_id``.
     """
-    runs = numbers.select("batch_id", *PARTS)
+    runs = numbers.select("batch_id", *PARTS, "lot")
     available = raw.select("file_id", F.lit(True).alias("copied"))
     copies = files.join(available, "file_id", "left").join(runs, "batch_id").withColumn("copied", F.coalesce("copied", F.lit(False)))
-    _replace(copies.join(raw, "file_id").select("batch_id", "file_id", "item", "body", *PARTS), os.path.join(root, "raw_files"))
+    _replace(copies.join(raw, "file_id").select("batch_id", "file_id", "item", "body", *PARTS, "lot"), os.path.join(root, "raw_files"))
     _replace(staged_roster.join(runs, "batch_id"), os.path.join(root, "staged_roster"))
     _replace(staged_registry.join(runs, "batch_id"), os.path.join(root, "staged_registry"))
-    tables = runs.select("batch_id", *PARTS, F.explode(F.array(
+    tables = runs.select("batch_id", *PARTS, "lot", F.explode(F.array(
         F.lit("staged_roster"), F.lit("staged_registry"))).alias("item"), F.lit(None).cast("bigint").alias("file_id"),
         F.lit(None).cast("bigint").alias("size_bytes"), F.lit(True).alias("copied"))
-    items = copies.select("batch_id", *PARTS, "item", "file_id", "size_bytes", "copied").unionByName(tables)
+    items = copies.select("batch_id", *PARTS, "lot", "item", "file_id", "size_bytes", "copied").unionByName(tables)
     _replace(items, os.path.join(root, "items"))
     manifest = items.sparkSession.read.schema(items.schema).parquet(os.path.join(root, "items")).join(
         runs, ["batch_id", *PARTS], "left_semi")

@@ -90,7 +90,7 @@ def test_a_damaged_run_stops_no_other(spark, inbox_files, run_log, tmp_path):
         root = tmp_path / name
         inbox_run.reconcile_inbox(spark, inbox_files, run_log, str(root))
         # One archived file of the first run is cut off for this test.
-        file = next(Path(root, "archive", name, "employer_id=9", "run_day=5.3.2025", "run_seq=5").glob("*.parquet"))
+        file = next(Path(root, "archive", name, "run_day=5.3.2025", "run_seq=5").glob("lot=*/*.parquet"))
         file.write_bytes(file.read_bytes()[:40])
         for checksum in file.parent.glob(".*.crc"):
             checksum.unlink()
