@@ -1,9 +1,8 @@
 """Restartable per-batch results.
 
 Results are written in steps.  A step takes the batches not yet listed in
-the ledger, writes all their rows into a fresh attempt folder (partitioned
-by batch), and only after that write has committed appends the batches to
-the ledger.  Readers see a batch only through the ledger, so a batch's
+the ledger, writes all their rows into a fresh attempt folder, and only
+after that write has committed appends the batches to the ledger.  Readers see a batch only through the ledger, so a batch's
 rows appear all at once or not at all, and never twice: a step that dies
 after writing but before its ledger entry leaves invisible rows, and the
 restart recomputes that batch into a new attempt.  Completed batches are
@@ -60,10 +59,8 @@ def run_steps(batches: DataFrame, compute: Callable[[DataFrame], DataFrame], roo
         if pending.limit(1).count() == 0:
             break
         attempt = f"a-{uuid.uuid4().hex}"
-        # Keeps batches together, but lets several tasks write a large one.
-        rows = compute(pending).hint("rebalance", "batch_id")
-        (rows.write.mode("errorifexists").partitionBy("batch_id")
-         .parquet(os.path.join(root, ATTEMPTS, f"attempt={attempt}")))
+        # The ledger alone tells which batches readers see, so batches share files.
+        compute(pending).write.mode("errorifexists").parquet(os.path.join(root, ATTEMPTS, f"attempt={attempt}"))
         (pending.select("batch_id", F.lit(attempt).alias("attempt"))
          .write.mode("append").parquet(os.path.join(root, LEDGER)))
         steps += 1
@@ -80,6 +77,5 @@ def read_committed(spark: SparkSession, root: str, schema: str | None = None) ->
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    rows = (spark.read.option("basePath", path).parquet(path)
-            .withColumn("batch_id", F.col("batch_id").cast("bigint")))
+    rows = spark.read.option("basePath", path).parquet(path)
     return rows.join(completed(spark, root), ["batch_id", "attempt"], "left_semi").drop("attempt")

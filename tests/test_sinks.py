@@ -10,6 +10,7 @@ from model import model
 from reckon.plans import pipeline, reconciliation, report
 from reckon.plans.context import Run
 from reckon.sinks.report import ReportExistsError, write_reports
+from reckon.sinks.resumable import read_committed, run_steps
 from reckon.sinks.staging import read_table, replace_table
 
 
@@ -57,6 +58,14 @@ def test_resume_after_stop(spark, small_dir, tmp_path):
     assert rows(pipeline.resume_reconciliation(spark, small_dir, root)) == rows(full)
 
 
+def test_batches_of_a_step_share_files(spark, tmp_path):
+    batches = spark.range(50).selectExpr("id batch_id", "1L size")
+    root = str(tmp_path)
+    assert run_steps(batches, lambda pending: pending.coalesce(1), root, batches_per_step=30) == 2
+    assert len(list(tmp_path.glob("attempts/**/*.parquet"))) == 2
+    assert sorted(r.batch_id for r in read_committed(spark, root).collect()) == list(range(50))
+
+
 def test_snapshot_lists_files_and_tables(spark, small_dir, tmp_path):
     got = pipeline.run_snapshot(spark, small_dir, str(tmp_path / "archive")).collect()
     m = model(small_dir)
