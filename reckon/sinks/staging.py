@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reckon.sinks.files import publish, published
+from reckon.sinks.folders import write_new_folders
 
 
 def replace_table(df: DataFrame, folder: str, by: str | None = None) -> str:
@@ -25,8 +26,10 @@ def replace_table(df: DataFrame, folder: str, by: str | None = None) -> str:
     version = f"v-{uuid.uuid4().hex}"
     path = os.path.join(folder, version)
     # Rebalancing keeps a value's rows together, but lets several tasks write a large one.
-    writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
-    writer.mode("errorifexists").parquet(path)
+    if by:
+        write_new_folders(df.hint("rebalance", by).sortWithinPartitions(by), [by], path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     publish(df.sparkSession, folder, version)
     return path
 
