@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from reckon.functions.labels import day_label
 from reckon.operators.archive import assign_run_numbers
 from reckon.sinks.files import exists
+from reckon.sinks.folders import write_new_folders
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +39,15 @@ PARTS = ["employer_id", "run_day", "run_seq"]
 FOLDERS = ["run_day", "run_seq", "lot"]
 
 
-def _replace(df: DataFrame, path: str) -> None:
-    """Write runs into their folders, in place of what an unfinished attempt left there."""
+def _write(df: DataFrame, path: str, resumed: bool) -> None:
+    """Write runs into their folders; if some are ``resumed``, in place of what an unfinished attempt left there."""
     # A given number of tasks isn't merged: creating folders takes longer than writing small rows.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(tasks, *FOLDERS, "batch_id", "file_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*FOLDERS).parquet(path))
+    rows = df.repartitionByRange(tasks, *FOLDERS, "batch_id", "file_id").sortWithinPartitions(*FOLDERS)
+    if resumed:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*FOLDERS).parquet(path)
+    else:
+        write_new_folders(rows, FOLDERS, path)
 
 
 def unfinished_runs(spark: SparkSession, root: str, finished: DataFrame | None = None) -> DataFrame:
@@ -81,13 +85,13 @@ def reserve_run_numbers(batches: DataFrame, run_log: DataFrame, root: str, unfin
         unfinished = unfinished_runs(spark, root)
     days = batches.select("batch_id", day_label(F.col("run_time")).alias("run_day"))
     kept = unfinished.join(days, ["batch_id", "run_day"], "left_semi").select(
-        "batch_id", *PARTS, F.coalesce("lot", F.lit(lot)).alias("lot"))
+        "batch_id", *PARTS, F.coalesce("lot", F.lit(lot)).alias("lot"), F.col("lot").isNotNull().alias("resumed"))
     taken = run_log.select("employer_id", "day_label", "entry_name")
     if exists(spark, path):
         taken = taken.unionByName(spark.read.parquet(path).select(
             "employer_id", F.col("run_day").alias("day_label"), F.col("run_seq").cast("string").alias("entry_name")))
     new = assign_run_numbers(batches.join(kept, "batch_id", "left_anti"), taken)
-    kept.unionByName(new.withColumn("lot", F.lit(lot))).write.parquet(own)
+    kept.unionByName(new.select("*", F.lit(lot).alias("lot"), F.lit(False).alias("resumed"))).write.parquet(own)
     return spark.read.parquet(own)
 
 
@@ -95,22 +99,23 @@ def write_snapshot(numbers: DataFrame, files: DataFrame, raw: DataFrame,
                    staged_roster: DataFrame, staged_registry: DataFrame, root: str) -> DataFrame:
     """Archive the runs; returns the manifest of the items archived now.
 
-    ``numbers``: ``batch_id, employer_id, run_day, run_seq, lot`` per run, as reserved.
+    ``numbers``: ``batch_id, employer_id, run_day, run_seq, lot, resumed`` per run, as reserved.
     ``files``: ``batch_id, item, size_bytes, file_id`` of each raw input file.
     ``raw``: ``file_id, body`` for files whose bytes are available.
     ``staged_roster`` / ``staged_registry``: staged rows with ``batch_id``.
     """
     runs = numbers.select("batch_id", *PARTS, "lot")
+    resumed = not numbers.filter("resumed").isEmpty()
     available = raw.select("file_id", F.lit(True).alias("copied"))
     copies = files.join(available, "file_id", "left").join(runs, "batch_id").withColumn("copied", F.coalesce("copied", F.lit(False)))
-    _replace(copies.join(raw, "file_id").select("batch_id", "file_id", "item", "body", *PARTS, "lot"), os.path.join(root, "raw_files"))
-    _replace(staged_roster.join(runs, "batch_id"), os.path.join(root, "staged_roster"))
-    _replace(staged_registry.join(runs, "batch_id"), os.path.join(root, "staged_registry"))
+    _write(copies.join(raw, "file_id").select("batch_id", "file_id", "item", "body", *PARTS, "lot"), os.path.join(root, "raw_files"), resumed)
+    _write(staged_roster.join(runs, "batch_id"), os.path.join(root, "staged_roster"), resumed)
+    _write(staged_registry.join(runs, "batch_id"), os.path.join(root, "staged_registry"), resumed)
     tables = runs.select("batch_id", *PARTS, "lot", F.explode(F.array(
         F.lit("staged_roster"), F.lit("staged_registry"))).alias("item"), F.lit(None).cast("bigint").alias("file_id"),
         F.lit(None).cast("bigint").alias("size_bytes"), F.lit(True).alias("copied"))
     items = copies.select("batch_id", *PARTS, "lot", "item", "file_id", "size_bytes", "copied").unionByName(tables)
-    _replace(items, os.path.join(root, "items"))
+    _write(items, os.path.join(root, "items"), resumed)
     manifest = items.sparkSession.read.schema(items.schema).parquet(os.path.join(root, "items")).join(
         runs, ["batch_id", *PARTS], "left_semi")
     failed = manifest.filter(~F.col("copied")).count()
