@@ -2,7 +2,10 @@
 
 from pathlib import Path
 
+from test_archive_folders import TABLES, archive
+
 from reckon.sinks.folders import write_new_folders
+from reckon.sinks.report import write_reports
 from reckon.sinks.staging import replace_table
 
 
@@ -35,3 +38,15 @@ def test_a_table_by_batch_needs_no_process_per_file(spark, tmp_path):
 def test_a_table_without_rows_can_be_read(spark, tmp_path):
     write_new_folders(spark.range(0).selectExpr("id batch_id", "id"), ["batch_id"], str(tmp_path / "t"))
     assert spark.read.schema("batch_id long, id long").parquet(str(tmp_path / "t")).collect() == []
+
+
+def test_reports_and_archived_runs_need_no_process_per_file(spark, tmp_path):
+    archive(spark, str(tmp_path / "archive"), range(3))
+    labels = spark.sql("SELECT id batch_id, '1.1.2025' day_label, concat('r', id) report_name FROM range(3)")
+    for size in (4, 2):     # the second report of each batch replaces the first
+        report = spark.range(3 * size).selectExpr("id % 3 batch_id", "id row_no")
+        write_reports(report, labels, str(tmp_path / "reports"), overwrite=True)
+        assert spark.read.parquet(str(tmp_path / "reports")).count() == 3 * size
+        if size == 4:
+            for root in (tmp_path / "reports", *(tmp_path / "archive" / name for name in TABLES)):
+                assert folders(root) and not [crc for file in root.rglob("*.parquet") for crc in file.parent.glob(".*.crc")]
