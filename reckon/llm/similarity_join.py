@@ -216,8 +216,8 @@ def index_part(blobs: pa.Table) -> pa.Table:
     tokens, counts = tokens[order], np.bincount(owner, minlength=len(sizes))
     ends = np.cumsum(counts)
     out = []
-    # Without a shared shingle in the extended prefix there is nothing to index.
-    for d in np.flatnonzero((counts > 0) & (sizes - counts < sizes - needed(sizes) + 1 + PAIR_CLASSES)).tolist():
+    # A set that shares fewer shingles with all others together than it needs to share with one has no partner.
+    for d in np.flatnonzero((counts > 0) & (counts >= needed(sizes))).tolist():
         own = tokens[ends[d] - counts[d]:ends[d]]
         found = signatures(int(sizes[d]), int(sizes[d] - counts[d]), own)
         if len(found):

@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
+
+from reckon.llm import similarity_join
 from reckon.operators.components import components
 from reckon.llm.shingles import TOKEN_BITS, shingle_sets
 from reckon.llm.similarity_join import _joined, deal_tokens, keep_one_of_each, packed, similar_documents, unpacked
@@ -105,6 +108,23 @@ def test_a_large_group_of_near_copies(spark):
     check(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
 
 
+def test_a_common_first_line_makes_no_candidates(spark, monkeypatch):
+    """Else all documents with that line would be compared with one another."""
+    line = " ".join(f"l{i}" for i in range(13))
+    texts = [f"{line}\n" + " ".join(f"d{d}w{i}" for i in range(41)) for d in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen, verify = [], similarity_join.verify
+
+    def watched(index):
+        entries = index.select("class", F.explode("signatures").alias("signature")).distinct()
+        seen.append(entries.groupBy("signature").count().filter("count > 1").count())
+        return verify(index)
+
+    monkeypatch.setattr(similarity_join, "verify", watched)
+    check(docs)
+    assert seen == [0]
+
+
 def test_given_documents_and_odd_rows(spark, mid_dir, odd_dir, odd_documents, no_documents):
     for docs in (read_table(spark, mid_dir, "documents"), read_table(spark, odd_dir, "documents"), odd_documents):
         check(docs)
