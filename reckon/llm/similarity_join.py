@@ -346,7 +346,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Where ids repeat, rows are told apart, so that each text stays once; rows without an id stay.
     """
     if docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").isEmpty():
-        copies = similar_documents(docs).filter("doc_id != component_id").select("doc_id")
+        # Written, so that Spark knows how few they are and needn't shuffle the texts to drop them.
+        copies = write_table(similar_documents(docs).filter("doc_id != component_id").select("doc_id"), "copies")
         return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     whole = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
     rows = write_table(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", whole), "numbered-rows", keep=True)

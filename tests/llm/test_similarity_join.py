@@ -125,6 +125,19 @@ def test_a_common_first_line_makes_no_candidates(spark, monkeypatch):
     assert seen == [0]
 
 
+def test_dropping_copies_shuffles_no_texts(spark):
+    texts = [" ".join(f"d{d}w{i}" for i in range(6)) for d in range(5000)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:3])), "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        kept = keep_one_of_each(docs)
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert kept.count() == 5000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_given_documents_and_odd_rows(spark, mid_dir, odd_dir, odd_documents, no_documents):
     for docs in (read_table(spark, mid_dir, "documents"), read_table(spark, odd_dir, "documents"), odd_documents):
         check(docs)
